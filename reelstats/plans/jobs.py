@@ -17,7 +17,7 @@ from ..functions import epoch_to_timestamp, nearest_week, release_year
 from ..operators import effects as fx
 from ..operators import evaluate, features, ingest, profile, relational, split
 from ..sources.tables import TABLE_NAMES, read_table
-from ..session import job_folder, materialize, write_table
+from ..session import job_folder, materialize, spread_over_tasks, write_table
 from . import study
 
 MODEL_FACTORS = features.MODEL_FACTORS
@@ -32,7 +32,7 @@ def _featured(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _featured_written(spark: SparkSession, tables: str, job: str) -> DataFrame:
-    return write_table(_featured(spark, tables), f"{job_folder(spark, job, tables)}/featured")
+    return write_table(spread_over_tasks(_featured(spark, tables)), f"{job_folder(spark, job, tables)}/featured")
 
 
 def _delivered_ratings(spark: SparkSession, tables: str, check_arrival: bool = False) -> DataFrame:

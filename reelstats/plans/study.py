@@ -17,7 +17,7 @@ from ..operators.effects import EffectModel, depth_leaderboard, fit_effects
 from ..operators.evaluate import validation_row
 from ..operators.features import MODEL_FACTORS, featured_ratings
 from ..operators.split import covered_split, sample_flags
-from ..session import materialize, write_table
+from ..session import materialize, spread_over_tasks, write_table
 
 # Columns of a split table (the featured columns without the rating instant).
 SPLIT_COLUMNS = ["user_id", "movie_id", "rating", "ts", "title", "genres", "week_of_rating", "year_of_release"]
@@ -33,8 +33,8 @@ INNER_SALT = "inner"
 
 
 def build_featured(ratings: DataFrame, movies: DataFrame, out: str) -> DataFrame:
-    """Write and return the featured table."""
-    return write_table(featured_ratings(ratings, movies), f"{out}/featured")
+    """Write and return the featured table, spread over at least one file per task slot."""
+    return write_table(spread_over_tasks(featured_ratings(ratings, movies)), f"{out}/featured")
 
 
 def split_flags(rows: DataFrame, salt: str, seed: int = 1, p: float = 0.1) -> DataFrame:

@@ -102,6 +102,23 @@ def materialize(df: DataFrame, name: str = "tmp") -> DataFrame:
     return write_table(df, scratch_folder(df.sparkSession, name))
 
 
+def spread_over_tasks(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism.
+
+    A table stored as one small file (or one Parquet row group) is scanned
+    by one task, and so is every stage before its first shuffle. When ``df``
+    has fewer partitions than the cluster has task slots, its rows are hash
+    partitioned on all columns into that many partitions; copies of a row
+    land together, so the spread is deterministic under task retries. Input
+    that already has enough partitions, as large tables always do, is
+    returned unchanged and no shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *df.columns)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` only when its row count is proven to be at most ``max_rows``.
 
