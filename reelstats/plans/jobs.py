@@ -10,6 +10,8 @@ same files with the same content.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,18 @@ from ..session import job_folder, materialize, spread_over_tasks, write_table
 from . import study
 
 MODEL_FACTORS = features.MODEL_FACTORS
+SQL_FOLDER = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL, over the service's tables as views, stating what job ``name``
+    returns; kept in ``sql/<name>.sql`` beside this module."""
+    return (SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    """The jobs that have reference SQL."""
+    return sorted(p.stem for p in SQL_FOLDER.glob("*.sql"))
 
 
 def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
