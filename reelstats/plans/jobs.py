@@ -369,7 +369,7 @@ genre_effect = _effect(5)
 def fit_effect_model(spark: SparkSession, tables: str) -> DataFrame:
     """Fit the five-factor model on featured rows and write it as one table."""
     out = job_folder(spark, "fit_effect_model", tables)
-    model = fx.fit_effects(write_table(_featured(spark, tables), f"{out}/featured"), MODEL_FACTORS)
+    model = fx.fit_effects(_featured_written(spark, tables, "fit_effect_model"), MODEL_FACTORS)
     return write_table(model.model_table(), f"{out}/model")
 
 
@@ -399,7 +399,7 @@ def predict_ratings(spark: SparkSession, tables: str) -> DataFrame:
 def score_requests_full(spark: SparkSession, tables: str) -> DataFrame:
     """Five-factor predictions for score requests; an unseen level adds 0 and is counted."""
     out = job_folder(spark, "score_requests_full", tables)
-    model = fx.fit_effects(write_table(_featured(spark, tables), f"{out}/featured"), MODEL_FACTORS)
+    model = fx.fit_effects(_featured_written(spark, tables, "score_requests_full"), MODEL_FACTORS)
     reqs = features.request_features(_t(spark, tables, "score_requests"), _t(spark, tables, "movies"))
     scored = model.with_effects(reqs)
     k = len(MODEL_FACTORS)
@@ -436,7 +436,7 @@ def refit_with_deliveries(spark: SparkSession, tables: str) -> DataFrame:
 def delivery_holdout_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """Six nested models fitted on the whole log, scored on delivered ratings."""
     out = job_folder(spark, "delivery_holdout_leaderboard", tables)
-    model = fx.fit_effects(write_table(_featured(spark, tables), f"{out}/featured"), MODEL_FACTORS)
+    model = fx.fit_effects(_featured_written(spark, tables, "delivery_holdout_leaderboard"), MODEL_FACTORS)
     test = features.add_features(features.enrich_ratings(_delivered_ratings(spark, tables), _t(spark, tables, "movies")))
     return write_table(fx.depth_leaderboard(model, test), f"{out}/leaderboard")
 
