@@ -333,6 +333,37 @@ def holdout_coverage_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def split_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows in each part of the outer and inner splits, with the hold-out draw
+    before coverage repair: (split_name, part, n_rows, n_drawn).
+
+    ``n_drawn`` is the number of rows the stratified draw held out before
+    repair moved unseen levels back; it repeats on both parts of a split.
+    """
+    out = job_folder(spark, "split_sizes", tables)
+    featured = study.build_featured(_t(spark, tables, "ratings"), _t(spark, tables, "movies"), out)
+    rows = featured.select(*study.SPLIT_COLUMNS)
+    outer_flags = study.split_flags(rows, study.OUTER_SALT)
+    outer = write_table(
+        split.covered_split(rows, study.OUTER_KEYS, flagged=outer_flags), f"{out}/outer_split", partition_by=["split"]
+    )
+    dev = study.part(outer, "development")
+    inner_flags = study.split_flags(dev, study.INNER_SALT)
+    inner = write_table(
+        split.covered_split(dev, study.INNER_KEYS, names=("train", "test"), flagged=inner_flags),
+        f"{out}/inner_split",
+        partition_by=["split"],
+    )
+
+    def sizes(name: str, parts: DataFrame, flags: DataFrame) -> DataFrame:
+        drawn = flags.agg(F.count_if(F.col("sampled")).alias("n_drawn"))
+        counts = parts.groupBy(F.col("split").alias("part")).agg(F.count(F.lit(1)).alias("n_rows"))
+        return counts.crossJoin(drawn).select(F.lit(name).alias("split_name"), "part", "n_rows", "n_drawn")
+
+    table = sizes("outer", outer, outer_flags).unionByName(sizes("inner", inner, inner_flags))
+    return write_table(table, f"{out}/sizes")
+
+
 # ---------------------------------------------------------------- models
 
 

@@ -132,3 +132,17 @@ def test_every_held_out_level_occurs_in_training(spark):
     for k in ["movie_id", "user_id"]:
         assert test.join(train.select(k).distinct(), k, "left_anti").count() == 0
     assert 0 < test.count() <= math.ceil(0.1 * len(data)) + 4
+
+
+def test_split_sizes_add_up(spark, small_tables):
+    from reelstats.plans import jobs
+
+    got = {(r["split_name"], r["part"]): r for r in jobs.split_sizes(spark, small_tables).collect()}
+    assert set(got) == {("outer", "development"), ("outer", "validation"), ("inner", "train"), ("inner", "test")}
+    n = jobs.build_featured_ratings(spark, small_tables).count()
+    assert got[("outer", "development")]["n_rows"] + got[("outer", "validation")]["n_rows"] == n
+    assert got[("inner", "train")]["n_rows"] + got[("inner", "test")]["n_rows"] == got[("outer", "development")]["n_rows"]
+    assert 0 < got[("outer", "validation")]["n_rows"] <= got[("outer", "validation")]["n_drawn"]
+    assert 0 < got[("inner", "test")]["n_rows"] <= got[("inner", "test")]["n_drawn"]
+    again = {(r["split_name"], r["part"]): r["n_rows"] for r in jobs.split_sizes(spark, small_tables).collect()}
+    assert again == {k: v["n_rows"] for k, v in got.items()}
