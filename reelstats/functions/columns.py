@@ -61,8 +61,3 @@ def row_hash(seed, salt: str, cols: list[str]) -> Column:
     parts = [F.lit(str(seed)), F.lit(salt)]
     parts += [F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in cols]
     return F.md5(F.concat_ws(":", *parts))
-
-
-def hash_prefix(hex_hash: Column) -> Column:
-    """The first 60 bits of a hex hash as a non-negative long (same order as the hex)."""
-    return F.conv(F.substring(hex_hash, 1, 15), 16, 10).cast("long")
