@@ -21,6 +21,19 @@ def keep_covered_rows(rows: DataFrame, reference: DataFrame, keys: list[str]) ->
     return out
 
 
+def unseen_levels(rows: DataFrame, reference: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key`` in ``rows`` that never occurs in ``reference``:
+    (``key``, ``n_rows``), the number of ``rows`` holding it. Null matches null.
+
+    ``rows`` is counted per level before the anti join, so only one row per
+    level (not per rating) meets the distinct reference levels, and a level
+    holding a large share of the rows is summed by partial aggregation.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    present = reference.select(F.col(key).alias("_key")).distinct()
+    return counts.join(present, counts[key].eqNullSafe(present["_key"]), "left_anti")
+
+
 def removed_rows(x: DataFrame, y: DataFrame) -> DataFrame:
     """Rows of ``x`` with no equal row in ``y`` on all shared columns.
 

@@ -19,7 +19,7 @@ from ..functions import epoch_to_timestamp, nearest_week, release_year
 from ..operators import effects as fx
 from ..operators import evaluate, features, ingest, profile, relational, split
 from ..sources.tables import TABLE_NAMES, read_table
-from ..session import job_folder, materialize, spread_over_tasks, write_table
+from ..session import job_folder, materialize, write_table
 from . import study
 
 MODEL_FACTORS = features.MODEL_FACTORS
@@ -46,7 +46,7 @@ def _featured(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _featured_written(spark: SparkSession, tables: str, job: str) -> DataFrame:
-    return write_table(spread_over_tasks(_featured(spark, tables)), f"{job_folder(spark, job, tables)}/featured")
+    return study.build_featured(_t(spark, tables, "ratings"), _t(spark, tables, "movies"), job_folder(spark, job, tables))
 
 
 def _delivered_ratings(spark: SparkSession, tables: str, check_arrival: bool = False) -> DataFrame:
@@ -356,9 +356,9 @@ def split_sizes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
     def sizes(name: str, parts: DataFrame, flags: DataFrame) -> DataFrame:
-        drawn = flags.agg(F.count_if(F.col("sampled")).alias("n_drawn"))
+        drawn = flags.agg(F.count_if(F.col("sampled")).alias("n_drawn")).first()["n_drawn"]
         counts = parts.groupBy(F.col("split").alias("part")).agg(F.count(F.lit(1)).alias("n_rows"))
-        return counts.crossJoin(drawn).select(F.lit(name).alias("split_name"), "part", "n_rows", "n_drawn")
+        return counts.select(F.lit(name).alias("split_name"), "part", "n_rows", F.lit(drawn).cast("long").alias("n_drawn"))
 
     table = sizes("outer", outer, outer_flags).unionByName(sizes("inner", inner, inner_flags))
     return write_table(table, f"{out}/sizes")
@@ -498,6 +498,43 @@ def final_validation(spark: SparkSession, tables: str) -> DataFrame:
     return seven
 
 
+def final_validation_by_depth(spark: SparkSession, tables: str) -> DataFrame:
+    """The refit on development scored on validation at every depth 0..5.
+
+    Shows whether the depth chosen on the inner test rows also wins on the
+    validation rows. Same columns as the leaderboard; the depth 5 row is the
+    final validation row. The inner split is not needed.
+    """
+    out = job_folder(spark, "final_validation_by_depth", tables)
+    featured = study.build_featured(_t(spark, tables, "ratings"), _t(spark, tables, "movies"), out)
+    outer = study.outer_split(featured, out)
+    final = fx.fit_effects(study.part(outer, "development"), MODEL_FACTORS)
+    return write_table(fx.depth_leaderboard(final, study.part(outer, "validation")), f"{out}/leaderboard")
+
+
+def unseen_week_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out rows per rounded week that the model they are scored with never saw.
+
+    The outer split covers only users and movies, so a validation week absent
+    from development (and, before inner coverage repair, a test week absent
+    from train) leaves a null prediction. Rows: (split_name, part,
+    week_of_rating, n_rows) for validation weeks unseen in development and
+    test weeks unseen in train.
+    """
+    out = job_folder(spark, "unseen_week_report", tables)
+    featured = study.build_featured(_t(spark, tables, "ratings"), _t(spark, tables, "movies"), out)
+    outer = study.outer_split(featured, out)
+    inner = study.inner_split(study.part(outer, "development"), out)
+    key = "week_of_rating"
+
+    def unseen(name: str, split_table: DataFrame, held: str, kept: str) -> DataFrame:
+        weeks = relational.unseen_levels(study.part(split_table, held), study.part(split_table, kept), key)
+        return weeks.select(F.lit(name).alias("split_name"), F.lit(held).alias("part"), key, "n_rows")
+
+    report = unseen("outer", outer, "validation", "development").unionByName(unseen("inner", inner, "test", "train"))
+    return write_table(report, f"{out}/unseen_weeks")
+
+
 def run_rating_study(spark: SparkSession, tables: str) -> DataFrame:
     """The whole study: audit, features, two splits, six models, validation."""
     out = job_folder(spark, "run_rating_study", tables)

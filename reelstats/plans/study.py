@@ -33,8 +33,14 @@ INNER_SALT = "inner"
 
 
 def build_featured(ratings: DataFrame, movies: DataFrame, out: str) -> DataFrame:
-    """Write and return the featured table, spread over at least one file per task slot."""
-    return write_table(spread_over_tasks(featured_ratings(ratings, movies)), f"{out}/featured")
+    """Write and return the featured table, spread over at least one file per task slot.
+
+    The rating rows are spread before the catalogue join, so that the join
+    and the feature expressions run in every task slot rather than in the
+    one task that scans a single-file table. Large inputs, already split
+    into many partitions, are not reshuffled.
+    """
+    return write_table(featured_ratings(spread_over_tasks(ratings), movies), f"{out}/featured")
 
 
 def split_flags(rows: DataFrame, salt: str, seed: int = 1, p: float = 0.1) -> DataFrame:
