@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from ..functions import day_label, strict_avg
-from ..session import DEFAULT_BROADCAST_ROWS, materialize
+from ..session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, materialize, provably_small
 
 # Leaderboard wording for the default factors.
 FACTOR_NAMES = {
@@ -121,6 +121,7 @@ def fit_effects(
     factors: list[str],
     label: str = "rating",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> EffectModel:
     """Fit ``mu`` and one effect per factor, in the given order, on ``rows``.
 
@@ -134,7 +135,7 @@ def fit_effects(
     for i, f in enumerate(factors):
         eff = resid.groupBy(f).agg(strict_avg("_r").alias("effect"), F.count(F.lit(1)).alias("n_ratings"))
         eff = materialize(eff, f"effect-{i}")
-        small = eff.count() <= max_broadcast_rows
+        small = provably_small(eff, max_broadcast_rows, max_broadcast_bytes)
         model.effects.append(eff)
         model.small.append(small)
         if i + 1 < len(factors):

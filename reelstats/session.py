@@ -16,11 +16,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Effect, catalogue and level tables at or under this many rows are broadcast
-# to every task; larger ones are joined by a shuffle, where adaptive execution
-# can still split skewed partitions.
+# Effect, catalogue and level tables at or under this many rows, and this
+# many estimated bytes, are broadcast to every task; larger ones are joined
+# by a shuffle, where adaptive execution can still split skewed partitions.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "reelstats") -> SparkSession:
@@ -119,13 +121,44 @@ def spread_over_tasks(df: DataFrame) -> DataFrame:
     return df.repartition(slots, *df.columns)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only when its row count is proven to be at most ``max_rows``.
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Row count and estimated size in bytes of ``df``, in one aggregate pass.
 
-    The count runs over ``df`` as it is, so call this on small materialised
-    tables. Beyond the bound the table is returned unhinted and joins shuffle.
+    A string or binary value counts its byte length, any other value 8
+    bytes. Titles hundreds of words long make a catalogue large at a modest
+    row count, so a broadcast is bounded by both.
     """
-    n = df.count()
-    if n <= max_rows:
+    widths = []
+    fixed = 0
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            widths.append(F.coalesce(F.octet_length(df[field.name]), F.lit(0)))
+        else:
+            fixed += 8
+    width = F.lit(fixed).cast("long")
+    for w in widths:
+        width = width + w
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()
+    return int(row["n"]), int(row["b"])
+
+
+def provably_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows and ``max_bytes`` estimated bytes.
+
+    The measure runs over ``df`` as it is, so call this on small materialised
+    tables or on tables whose scan is cheap.
+    """
+    n, b = table_size(df)
+    return n <= max_rows and b <= max_bytes
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> tuple[DataFrame, bool]:
+    """Broadcast ``df`` only when its size is proven to be within both bounds.
+
+    Beyond them the table is returned unhinted and joins shuffle.
+    """
+    if provably_small(df, max_rows, max_bytes):
         return F.broadcast(df), True
     return df, False
