@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from ..functions import day_label, strict_avg
-from ..session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, materialize, provably_small
+from ..session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, materialize, materialize_measured
 
 # Leaderboard wording for the default factors.
 FACTOR_NAMES = {
@@ -134,8 +134,8 @@ def fit_effects(
     resid = rows.select(*factors, (F.col(label) - F.lit(mu).cast("double")).alias("_r"))
     for i, f in enumerate(factors):
         eff = resid.groupBy(f).agg(strict_avg("_r").alias("effect"), F.count(F.lit(1)).alias("n_ratings"))
-        eff = materialize(eff, f"effect-{i}")
-        small = provably_small(eff, max_broadcast_rows, max_broadcast_bytes)
+        eff, n_levels, n_bytes = materialize_measured(eff, f"effect-{i}")
+        small = n_levels <= max_broadcast_rows and n_bytes <= max_broadcast_bytes
         model.effects.append(eff)
         model.small.append(small)
         if i + 1 < len(factors):

@@ -14,7 +14,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -121,8 +121,8 @@ def spread_over_tasks(df: DataFrame) -> DataFrame:
     return df.repartition(slots, *df.columns)
 
 
-def table_size(df: DataFrame) -> tuple[int, int]:
-    """Row count and estimated size in bytes of ``df``, in one aggregate pass.
+def _size_aggregates(df: DataFrame) -> list:
+    """Aggregates ``n`` (rows) and ``b`` (estimated bytes) over ``df``.
 
     A string or binary value counts its byte length, any other value 8
     bytes. Titles hundreds of words long make a catalogue large at a modest
@@ -138,10 +138,28 @@ def table_size(df: DataFrame) -> tuple[int, int]:
     width = F.lit(fixed).cast("long")
     for w in widths:
         width = width + w
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()
+    return [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("b")]
+
+
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Row count and estimated size in bytes of ``df``, in one aggregate pass."""
+    row = df.agg(*_size_aggregates(df)).first()
     return int(row["n"]), int(row["b"])
 
 
+def materialize_measured(df: DataFrame, name: str = "tmp") -> tuple[DataFrame, int, int]:
+    """``materialize(df)`` plus its row count and estimated bytes, measured
+    by an observation while the table is written, so no second job scans it.
+
+    The write is a result stage, whose metrics Spark merges once per
+    partition, so a retried task does not count twice.
+    """
+    obs = Observation(f"size-{uuid.uuid4().hex}")
+    written = materialize(df.observe(obs, *_size_aggregates(df)), name)
+    got = obs.get
+    return written, int(got.get("n") or 0), int(got.get("b") or 0)
+
+
 def provably_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows and ``max_bytes`` estimated bytes.
 

@@ -25,3 +25,14 @@ def test_long_strings_stop_a_broadcast_that_the_row_count_allows(spark):
     assert not small and not _hinted(side)
     side, small = bounded_broadcast(df, max_rows=10, max_bytes=1_000_000)
     assert small and _hinted(side)
+
+
+def test_measured_materialize_counts_while_writing(spark):
+    from reelstats.session import materialize_measured
+
+    df = spark.createDataFrame([(1, "ab"), (2, None), (3, "é")], "id long, title string")
+    written, n, b = materialize_measured(df.repartition(3), "measured")
+    assert (n, b) == table_size(df) == (3, 28)
+    assert sorted(r["id"] for r in written.collect()) == [1, 2, 3]
+    _, n, b = materialize_measured(df.filter("id > 9"), "measured-empty")
+    assert (n, b) == (0, 0)
