@@ -11,6 +11,7 @@ gets a fresh private folder, which is what tests and single-machine runs use.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 import uuid
 
@@ -25,18 +26,30 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "reelstats") -> SparkSession:
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "reelstats"
+) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins from measured sizes, coalesces small
-    shuffle partitions and splits skewed ones. The UI stays off.
+    shuffle partitions and splits skewed ones, so ``shuffle_partitions`` is
+    an upper bound to start from: on a cluster, size it to about the largest
+    shuffle's bytes divided by 128 MB (thousands for a 100 TB rating log), or
+    leave it unset to keep the cluster's own setting. ``master`` is left to
+    the launcher when not given; a local master without a partition count
+    gets one per core. The UI stays off.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions is None and master and master.startswith("local"):
+        shuffle_partitions = os.cpu_count() or 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

@@ -36,3 +36,13 @@ def test_measured_materialize_counts_while_writing(spark):
     assert sorted(r["id"] for r in written.collect()) == [1, 2, 3]
     _, n, b = materialize_measured(df.filter("id > 9"), "measured-empty")
     assert (n, b) == (0, 0)
+
+
+def test_build_session_keeps_adaptive_execution_and_the_utc_zone(spark):
+    from reelstats.session import build_session
+
+    # The test session already exists, so this returns it with the settings applied.
+    session = build_session("local[2]", shuffle_partitions=4)
+    assert session.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert session.conf.get("spark.sql.shuffle.partitions") == "4"
