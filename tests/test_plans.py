@@ -11,7 +11,7 @@ import pytest
 
 from reelstats.operators.effects import depth_leaderboard, fit_effects
 from reelstats.operators.features import MODEL_FACTORS, featured_ratings
-from reelstats.operators.split import covered_split, sample_flags
+from reelstats.operators.split import coverage_flags, covered_split, sample_flags
 from reelstats.session import write_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -65,3 +65,15 @@ def test_scoring_reads_effect_tables_not_training_rows(spark, written):
     # The five effect tables are small here, so every lookup is a broadcast.
     assert plan.count("BroadcastHashJoin") == len(MODEL_FACTORS)
     assert "SortMergeJoin" not in plan
+
+
+def test_coverage_of_five_keys_reads_the_kept_rows_once(written):
+    root, featured = written
+    cols = ["user_id", "movie_id", "rating", "ts", "title", "genres", "week_of_rating", "year_of_release"]
+    flagged = write_table(sample_flags(featured.select(*cols)), str(root / "flags_five"))
+    checked = coverage_flags(flagged, MODEL_FACTORS)
+    assert checked.count() == flagged.filter("sampled").count()
+    plan = _plan(checked)
+    _no_python(plan)
+    # One read for the sampled rows; the kept rows' levels come from one written table.
+    assert plan.count("flags_five") == 1
