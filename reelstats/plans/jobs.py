@@ -19,7 +19,7 @@ from ..functions import epoch_to_timestamp, nearest_week, release_year
 from ..operators import effects as fx
 from ..operators import evaluate, features, ingest, profile, relational, split
 from ..sources.tables import TABLE_NAMES, read_table
-from ..session import job_folder, materialize, write_table
+from ..session import job_folder, materialize, spread_over_tasks, write_table
 from . import study
 
 MODEL_FACTORS = features.MODEL_FACTORS
@@ -41,6 +41,12 @@ def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
+def _rating_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Delivered rating lines, spread over the task slots when stored in fewer
+    partitions, so the line parsing runs in every slot."""
+    return spread_over_tasks(_t(spark, tables, "rating_lines"))
+
+
 def _featured(spark: SparkSession, tables: str) -> DataFrame:
     return features.featured_ratings(_t(spark, tables, "ratings"), _t(spark, tables, "movies"))
 
@@ -51,7 +57,7 @@ def _featured_written(spark: SparkSession, tables: str, job: str) -> DataFrame:
 
 def _delivered_ratings(spark: SparkSession, tables: str, check_arrival: bool = False) -> DataFrame:
     """Passing delivered rating lines in the rating-log layout."""
-    return ingest.as_ratings(ingest.ingest_rating_lines(_t(spark, tables, "rating_lines"), check_arrival))
+    return ingest.as_ratings(ingest.ingest_rating_lines(_rating_lines(spark, tables), check_arrival))
 
 
 # ---------------------------------------------------------------- sources and parsing
@@ -70,7 +76,7 @@ def cast_columns(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_rating_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Parse delivered rating lines; write the parsed table and the quarantine."""
     out = job_folder(spark, "ingest_rating_lines", tables)
-    lines = _t(spark, tables, "rating_lines")
+    lines = _rating_lines(spark, tables)
     parsed = ingest.parse_rating_lines(lines)
     flagged = materialize(parsed, "parsed-rating-lines")
     write_table(flagged.filter(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS), f"{out}/quarantine")
@@ -81,12 +87,12 @@ def ingest_rating_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def quarantined_rating_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Delivered rating lines that fail parsing, with the first failing check."""
-    return ingest.quarantined_rating_lines(_t(spark, tables, "rating_lines"))
+    return ingest.quarantined_rating_lines(_rating_lines(spark, tables))
 
 
 def dedupe_redelivered_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct delivered rating events with first arrival and copy count."""
-    return ingest.dedupe_deliveries(ingest.ingest_rating_lines(_t(spark, tables, "rating_lines")))
+    return ingest.dedupe_deliveries(ingest.ingest_rating_lines(_rating_lines(spark, tables)))
 
 
 def ingest_movie_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,7 +123,7 @@ def append_rating_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     no line is ever appended twice, and earlier deliveries stay untouched.
     """
     out = job_folder(spark, "append_rating_deliveries", tables)
-    parsed = ingest.ingest_rating_lines(_t(spark, tables, "rating_lines"))
+    parsed = ingest.ingest_rating_lines(_rating_lines(spark, tables))
     log = f"{out}/delivered"
     (
         parsed.write.mode("overwrite")
