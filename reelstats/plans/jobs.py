@@ -284,7 +284,7 @@ def rating_strata_breaks(spark: SparkSession, tables: str) -> DataFrame:
 def stratified_split(spark: SparkSession, tables: str) -> DataFrame:
     """Valid ratings labelled 'sample' (10% per rating stratum) or 'rest'."""
     out = job_folder(spark, "stratified_split", tables)
-    rows = write_table(features.valid_ratings(_t(spark, tables, "ratings")), f"{out}/valid")
+    rows = write_table(features.valid_ratings(spread_over_tasks(_t(spark, tables, "ratings"))), f"{out}/valid")
     return split.stratified_split(rows, "rating", 0.1, 1, study.OUTER_SALT)
 
 
@@ -461,7 +461,7 @@ def rmse(spark: SparkSession, tables: str) -> DataFrame:
 def refit_with_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Movie and user effects refreshed on the rating log plus delivered ratings."""
     out = job_folder(spark, "refit_with_deliveries", tables)
-    log = relational.append_rows(features.valid_ratings(_t(spark, tables, "ratings")), _delivered_ratings(spark, tables))
+    log = relational.append_rows(features.valid_ratings(spread_over_tasks(_t(spark, tables, "ratings"))), _delivered_ratings(spark, tables))
     log = write_table(log, f"{out}/rating_log")
     model = fx.fit_effects(log, ["movie_id", "user_id"])
     spark_ = log.sparkSession
