@@ -48,7 +48,8 @@ def _rating_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _featured(spark: SparkSession, tables: str) -> DataFrame:
-    return features.featured_ratings(_t(spark, tables, "ratings"), _t(spark, tables, "movies"))
+    """Featured rows, with single-file rating input spread before the catalogue join."""
+    return features.featured_ratings(spread_over_tasks(_t(spark, tables, "ratings")), _t(spark, tables, "movies"))
 
 
 def _featured_written(spark: SparkSession, tables: str, job: str) -> DataFrame:
