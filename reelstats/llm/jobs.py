@@ -9,7 +9,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.llm import edit_matching, near_duplicates, packing, personal_data, quality_ranking, repetition, url_filter
+from reelstats.llm import (
+    edit_matching,
+    license_scan,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_ranking,
+    repeated_spans,
+    repetition,
+    secret_scan,
+    url_filter,
+)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -57,3 +68,18 @@ def find_leaked_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, plain and disguised."""
     return personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+
+def remove_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long strings that occur elsewhere, too."""
+    return repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document."""
+    return secret_scan.scan_secrets(_table(spark, folder, "documents"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents."""
+    return license_scan.find_licenses(_table(spark, folder, "documents"))

@@ -190,7 +190,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rest = materialize(rest.select("value", "id", "group", "n_shingles", "retained"), "unjoined")
     a, b = rest.toDF("value", "a", "g_a", "n_a", "r_a"), rest.toDF("value", "b", "g_b", "n_b", "r_b")
     near = (F.col("g_a") < F.col("g_b")) & (100 * F.least("n_a", "n_b") >= SIMILAR_PCT * F.greatest("n_a", "n_b"))
-    more = a.join(b, (a["value"] == b["value"]) & near & likely("r_a", "r_b")).select("a", "b").distinct()
+    enough = F.size(F.array_intersect("r_a", "r_b")) * SKETCH >= SHARED * F.least(F.size("r_a"), F.size("r_b"))
+    more = a.join(b, (a["value"] == b["value"]) & near & enough & likely("r_a", "r_b")).select("a", "b").distinct()
     links = links.union(materialize(confirm(more, classes, docs), "links"))
 
     copies = usable.join(classes.select("id", "set_hash", "n_shingles"), ["set_hash", "n_shingles"]).where("doc_id <> id")
