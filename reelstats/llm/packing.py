@@ -50,16 +50,28 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 64:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    def learn(self, words: set[str]) -> None:
+        """Encode many new words in one call; where a token starts tells whose it is."""
+        listed = list(words)
+        ends = np.cumsum([len(word) + 1 for word in listed])
+        found = self.tokenizer.encode(" ".join(listed), add_special_tokens=False)
+        owner = np.searchsorted(ends, [start for start, _ in found.offsets], side="right")
+        ids = np.array(found.ids, "<u4")
+        bounds = np.searchsorted(owner, np.arange(len(listed) + 1))
+        for k, word in enumerate(listed):
+            self[word] = ids[bounds[k] : bounds[k + 1]].tobytes()
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        if len(self) + len(words) > REMEMBERED_WORDS:
+            self.clear()
+        self.learn(words.difference(self))
+        known = dict.__getitem__
+        return [b"".join([known(self, word) for word in parts]) for parts in split]
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return self.encode_all([text])[0]
 
 
 def encoder(tokenizer_json: str) -> WordEncoder:
@@ -85,8 +97,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     def cut(part: pa.RecordBatch) -> dict:
         words = encoder(tokenizer.value)
         out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids_crc32": []}
-        for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-            ids = words.encode(text) + end
+        for doc_id, ids in zip(part.column(0).to_pylist(), words.encode_all(part.column(1).to_pylist())):
+            ids += end
             for k, at in enumerate(range(0, len(ids), step)):
                 piece = ids[at : at + step]
                 for name, value in zip(out, (doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece))):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.byte_hashes import prefix_sums, rolling_hashes, span_hashes
 from reelstats.llm.text_batches import as_bytes, map_texts
-from reelstats.session import bounded_broadcast, materialize
+from reelstats.session import materialize
 
 LENGTH = 200
 GRAM = 32
@@ -29,6 +29,8 @@ GRAM = 32
 PART = 1 << 20
 # Buckets of more kinds of strings than this are dealt out again by the strings themselves.
 LARGE_BUCKET = 20_000
+# Tables of up to this many 8-byte values go to every task; larger ones are joined by a shuffle.
+BROADCAST_VALUES = 4_000_000
 
 
 def cover(data: np.ndarray, length: int = LENGTH) -> list[np.ndarray]:
@@ -71,6 +73,12 @@ def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _small_to_all(df: DataFrame, *lists: str) -> DataFrame:
+    """``df`` (a key and lists of numbers), to be broadcast if it is small."""
+    values = df.agg(F.sum(sum((F.size(c) for c in lists), F.lit(3)))).first()[0]
+    return F.broadcast(df) if (values or 0) <= BROADCAST_VALUES else df
+
+
 def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(text_key, first, n): runs of starts in ``texts`` (text_key, text) whose next ``length`` bytes also start elsewhere."""
 
@@ -86,20 +94,22 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     live = materialize(kinds.join(buckets, "gram").select("gram", "whole", "copies", "kinds", "one.*"), "live-buckets")
     copied = places.join(live.where("copies > 1").select("gram", "whole"), ["gram", "whole"]).select("text_key", "first", "n")
 
-    mixed = live.where("kinds > 1").groupBy("text_key").agg(
-        F.collect_list(F.struct("gram", "first", "n", (F.col("copies") > 1).alias("settled"), (F.col("kinds") > LARGE_BUCKET).alias("large"))).alias("wanted")
-    )
-    mixed, _ = bounded_broadcast(materialize(mixed, "mixed-buckets"), max_bytes=32 << 20)
+    # A run of starts as one number: the first, how many, whether it is settled, whether its bucket is large.
+    run = F.col("first") * (1 << 23) + F.col("n") * 4 + (F.col("copies") > 1).cast("int") * 2 + (F.col("kinds") > LARGE_BUCKET).cast("int")
+    wanted = F.collect_list(F.struct("gram", run.alias("run")))
+    mixed = live.where("kinds > 1").groupBy("text_key").agg(wanted.alias("w")).select("text_key", F.col("w.gram").alias("grams"), F.col("w.run").alias("runs"))
+    mixed = _small_to_all(materialize(mixed, "mixed-buckets"), "grams", "runs")
 
     def cut(part: pa.RecordBatch) -> dict:
         out: dict[str, list] = {"bucket": [], "string": [], "text_key": [], "first": [], "settled": []}
-        for key, text, wanted in zip(part.column(0).to_pylist(), as_bytes(part.column(1)), part.column(2).to_pylist()):
-            for w in wanted:
-                pieces = [(w["first"], w["n"])] if not w["large"] else [(w["first"] + k, 1) for k in range(w["n"])]
+        for key, text, grams, runs in zip(part.column(0).to_pylist(), as_bytes(part.column(1)), *(c.to_pylist() for c in part.columns[2:])):
+            for gram, run in zip(grams, runs):
+                start, count, settled, large = run >> 23, run >> 2 & 0x1FFFFF, bool(run & 2), run & 1
+                pieces = [(start + k, 1) for k in range(count)] if large else [(start, count)]
                 for first, n in pieces:
                     string = text[first : first + n + length - 1]
-                    bucket = w["gram"] if not w["large"] else int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "big", signed=True)
-                    for name, value in zip(out, (bucket, string, key, first, w["settled"])):
+                    bucket = gram if not large else int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "big", signed=True)
+                    for name, value in zip(out, (bucket, string, key, first, settled)):
                         out[name].append(value)
         return out
 
@@ -145,15 +155,15 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
-    found = repeated_starts(texts, length).groupBy("text_key").agg(F.collect_set(F.struct("first", "n")).alias("runs"))
-    found, _ = bounded_broadcast(materialize(found, "repeated"), max_bytes=32 << 20)
+    found = repeated_starts(texts, length).groupBy("text_key").agg(F.collect_set(F.col("first") * (1 << 21) + F.col("n")).alias("runs"))
+    found = _small_to_all(materialize(found, "repeated"), "runs")
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key")).join(found, "text_key", "left")
 
     def cut(part: pa.RecordBatch) -> dict:
         out: dict[str, list] = {"doc_id": part.column(0), "n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "removed": []}
         for data, runs in zip(as_bytes(part.column(1)), part.column(2).to_pylist()):
             spans: list[list[int]] = []
-            for first, end in sorted((r["first"], r["first"] + r["n"] + length - 1) for r in runs or ()):
+            for first, end in sorted((r >> 21, (r >> 21) + (r & 0x1FFFFF) + length - 1) for r in runs or ()):
                 if spans and first <= spans[-1][1]:
                     spans[-1][1] = max(end, spans[-1][1])
                 else:
