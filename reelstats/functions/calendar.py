@@ -14,11 +14,14 @@ SECONDS_PER_WEEK = 604_800
 # (Wednesday 12:00) on a multiple of a week, and 302,400 s is half a week.
 HALF_WEEK = 302_400
 WEEK_PHASE = 43_200
+# Unix seconds beyond this distance from 1970, less a week, have no timestamp.
+FURTHEST_SECONDS = 9_223_372_036_854 - SECONDS_PER_WEEK
 
 
 def epoch_to_timestamp(ts: str | Column) -> Column:
-    """Unix seconds to a timestamp instant (null stays null)."""
-    return F.timestamp_seconds(col_of(ts))
+    """Unix seconds to a timestamp instant (null stays null, and times beyond a timestamp's range become null)."""
+    t = col_of(ts)
+    return F.when(t.between(-FURTHEST_SECONDS, FURTHEST_SECONDS), F.timestamp_seconds(t))
 
 
 def nearest_week_seconds(ts: str | Column) -> Column:
@@ -33,8 +36,13 @@ def nearest_week_seconds(ts: str | Column) -> Column:
 
 
 def nearest_week(ts: str | Column) -> Column:
-    """The nearest Sunday 00:00 UTC to ``ts`` as a timestamp."""
-    return F.timestamp_seconds(nearest_week_seconds(ts))
+    """The nearest Sunday 00:00 UTC to ``ts`` as a timestamp.
+
+    Null for a time beyond a timestamp's range, so that one such row forms a
+    null week of its own instead of stopping the job.
+    """
+    t = col_of(ts)
+    return F.when(t.between(-FURTHEST_SECONDS, FURTHEST_SECONDS), F.timestamp_seconds(nearest_week_seconds(t)))
 
 
 def day_label(ts_value: str | Column) -> Column:

@@ -15,10 +15,10 @@ from .columns import HALF_STEP_RATINGS, col_of
 # Characters removed from both ends of a rating line before it is split.
 RATING_LINE_TRIM = " \t\r\n"
 # Plain decimal integers (ids and times) and decimal numbers with a point (ratings).
-INTEGER_PATTERN = "^-?[0-9]+$"
-DECIMAL_PATTERN = "^-?[0-9]+([.][0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?\z"
 # A catalogue id: an optional sign followed by digits only.
-CATALOGUE_ID_PATTERN = "^[+-]?[0-9]+$"
+CATALOGUE_ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Quarantine reasons for rating lines, in the order the checks run.
 RATING_LINE_REASONS = ["blank", "field_count", "bad_number", "rating_domain", "future_ts"]
@@ -26,10 +26,16 @@ RATING_LINE_REASONS = ["blank", "field_count", "bad_number", "rating_domain", "f
 MOVIE_LINE_REASONS = ["blank", "bad_id"]
 
 
-def _integer_field(text: Column) -> Column:
+def integer_field(text: Column) -> Column:
+    """A plain decimal integer as a 64-bit number, else null."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
 
 
+def decimal_field(text: Column) -> Column:
+    """A plain decimal number with a point or none, else null."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
 def parse_rating_line(line: str | Column, arrived_at: str | Column | None = None) -> Column:
     """A struct with the typed fields of a rating line and its first failing check.
 
@@ -41,10 +47,10 @@ def parse_rating_line(line: str | Column, arrived_at: str | Column | None = None
     trimmed = F.btrim(col_of(line), F.lit(RATING_LINE_TRIM))
     parts = F.split(trimmed, "::", -1)
     u_txt, m_txt, r_txt, t_txt = (F.get(parts, i) for i in range(4))
-    user_id = _integer_field(u_txt)
-    movie_id = _integer_field(m_txt)
-    ts = _integer_field(t_txt)
-    rating = F.when(r_txt.rlike(DECIMAL_PATTERN), r_txt.try_cast("double"))
+    user_id = integer_field(u_txt)
+    movie_id = integer_field(m_txt)
+    ts = integer_field(t_txt)
+    rating = decimal_field(r_txt)
     numbers_ok = user_id.isNotNull() & movie_id.isNotNull() & ts.isNotNull() & rating.isNotNull()
     in_domain = rating.isin(HALF_STEP_RATINGS)
     reason = (

@@ -119,20 +119,16 @@ def merge_movie_catalogue(spark: SparkSession, tables: str) -> DataFrame:
 def append_rating_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     """The rating log with every passing delivered line appended.
 
-    Parsed deliveries are written partitioned by delivery file with dynamic
-    partition overwrite: rerunning a delivery replaces its own partition, so
-    no line is ever appended twice, and earlier deliveries stay untouched.
+    Delivered lines are kept in a table of their own. A run adds those whose
+    (source, line_no) is not stored yet, so that no line is appended twice and
+    none is lost when a later delivery repeats or leaves out earlier ones.
     """
-    out = job_folder(spark, "append_rating_deliveries", tables)
+    log = f"{job_folder(spark, 'append_rating_deliveries', tables)}/delivered_lines"
     parsed = ingest.ingest_rating_lines(_rating_lines(spark, tables))
-    log = f"{out}/delivered"
-    (
-        parsed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(log)
-    )
-    delivered = spark.read.parquet(log).select(*ingest.RATING_COLUMNS)
+    parsed.limit(0).write.mode("append").parquet(log)  # the table exists from here on
+    stored = spark.read.schema(parsed.schema).parquet(log)
+    parsed.join(stored.select("source", "line_no"), ["source", "line_no"], "left_anti").write.mode("append").parquet(log)
+    delivered = spark.read.schema(parsed.schema).parquet(log).select(*ingest.RATING_COLUMNS)
     return relational.append_rows(_t(spark, tables, "ratings"), delivered)
 
 

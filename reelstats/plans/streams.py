@@ -26,7 +26,7 @@ QUARANTINE_SCHEMA = "source string, line_no bigint, line string, reason string,
 def stream_rating_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Stream delivered rating lines into a parsed table and a quarantine, exactly once."""
     out = job_folder(spark, "stream_rating_lines", tables)
-    q = start_rating_ingest(line_stream(spark, tables, "rating_lines.parquet"), f"{out}/sink", f"{out}/checkpoint")
+    q = start_rating_ingest(line_stream(spark, f"{tables}/rating_lines.parquet"), f"{out}/sink", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(PARSED_SCHEMA).parquet(f"{out}/sink/parsed").select(*ingest.PARSED_RATING_LINE_COLUMNS)
 
@@ -34,7 +34,7 @@ def stream_rating_lines(spark: SparkSession, tables: str) -> DataFrame:
 def stream_weekly_rating_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per-week counts and means kept current from the delivered rating stream."""
     out = job_folder(spark, "stream_weekly_rating_stats", tables)
-    q = start_weekly_stats(line_stream(spark, tables, "rating_lines.parquet"), f"{out}/weekly", f"{out}/checkpoint")
+    q = start_weekly_stats(line_stream(spark, f"{tables}/rating_lines.parquet"), f"{out}/weekly", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.schema("week timestamp, n_ratings bigint, mean_rating double").parquet(f"{out}/weekly")
 
@@ -42,7 +42,7 @@ def stream_weekly_rating_stats(spark: SparkSession, tables: str) -> DataFrame:
 def stream_movie_running_means(spark: SparkSession, tables: str) -> DataFrame:
     """Per-movie running counts and means kept current from the delivered rating stream."""
     out = job_folder(spark, "stream_movie_running_means", tables)
-    q = start_movie_running_means(line_stream(spark, tables, "rating_lines.parquet"), f"{out}/means", f"{out}/checkpoint")
+    q = start_movie_running_means(line_stream(spark, f"{tables}/rating_lines.parquet"), f"{out}/means", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.schema("movie_id bigint, n_ratings bigint, mean_rating double, last_arrived_at timestamp").parquet(
         f"{out}/means"
@@ -54,7 +54,7 @@ def stream_movie_catalogue_upsert(spark: SparkSession, tables: str) -> DataFrame
     out = job_folder(spark, "stream_movie_catalogue_upsert", tables)
     movies = read_table(spark, tables, "movies")
     upsert, quarantine = start_catalogue_upsert(
-        line_stream(spark, tables, "movie_lines.parquet"), movies, f"{out}/sink", f"{out}/checkpoint"
+        line_stream(spark, f"{tables}/movie_lines.parquet"), movies, f"{out}/sink", f"{out}/checkpoint"
     )
     upsert.awaitTermination()
     quarantine.awaitTermination()
@@ -69,7 +69,7 @@ def stream_score_requests(spark: SparkSession, tables: str) -> DataFrame:
     )
     model = fx.fit_effects(featured, features.MODEL_FACTORS[:2])
     q = start_request_scoring(
-        request_stream(spark, tables, "score_requests.parquet"), model, 2, f"{out}/predictions", f"{out}/checkpoint"
+        request_stream(spark, f"{tables}/score_requests.parquet"), model, 2, f"{out}/predictions", f"{out}/checkpoint"
     )
     q.awaitTermination()
     return spark.read.schema("request_id bigint, prediction double").parquet(f"{out}/predictions")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import split_movie_line
+from ..functions.lines import decimal_field, integer_field
 
 
 def _lines(spark: SparkSession, source: str | list[str] | DataFrame, column: str) -> DataFrame:
@@ -18,12 +19,6 @@ def _lines(spark: SparkSession, source: str | list[str] | DataFrame, column: str
     return spark.read.text(source)
 
 
-def _strict(value: Column, kind: str, what: str) -> Column:
-    """Cast ``value`` or fail the query naming the bad text."""
-    cast = value.try_cast(kind)
-    return F.when(cast.isNull(), F.raise_error(F.concat(F.lit(f"malformed rating line: {what} is not a number: "), F.coalesce(value, F.lit("<missing>"))))).otherwise(cast)
-
-
 def read_ratings(spark: SparkSession, source: str | list[str] | DataFrame, column: str = "value") -> DataFrame:
     """Ratings from ``user::movie::rating::ts`` lines with the declared types
     (BIGINT, BIGINT, DOUBLE, BIGINT).
@@ -31,19 +26,21 @@ def read_ratings(spark: SparkSession, source: str | list[str] | DataFrame, colum
     A line with another field count or a field that is not a number fails
     the query: nothing is skipped or silently nulled.
     """
-    lines = _lines(spark, source, column)
     parts = F.split(F.col("value"), "::", -1)
-    checked = F.when(
-        F.size(parts) != 4,
-        F.raise_error(F.concat(F.lit("malformed rating line: expected 4 fields: "), F.col("value"))),
-    ).otherwise(parts)
-    p = lines.select(checked.alias("_p"))
-    return p.select(
-        _strict(F.col("_p")[0], "long", "user_id").alias("user_id"),
-        _strict(F.col("_p")[1], "long", "movie_id").alias("movie_id"),
-        _strict(F.col("_p")[2], "double", "rating").alias("rating"),
-        _strict(F.col("_p")[3], "long", "ts").alias("ts"),
+    fields = _lines(spark, source, column).select("value", *(F.get(parts, k).alias(f"_{k}") for k in range(4)), F.size(parts).alias("_n"))
+    typed = fields.select(
+        "value",
+        "_n",
+        *(integer_field(F.col(f"_{k}")).alias(name) for k, name in ((0, "user_id"), (1, "movie_id"), (3, "ts"))),
+        decimal_field(F.col("_2")).alias("rating"),
     )
+    columns = ["user_id", "movie_id", "rating", "ts"]
+    good = F.col("_n") == 4
+    for name in columns:
+        good = good & F.col(name).isNotNull()
+    # In a filter, so that the check runs whichever columns are read later.
+    failure = F.raise_error(F.concat(F.lit("malformed rating line: "), F.coalesce("value", F.lit("<missing>")))).cast("boolean")
+    return typed.where(F.when(good, F.lit(True)).otherwise(failure)).select(*columns)
 
 
 def read_movies(spark: SparkSession, source: str | list[str] | DataFrame, column: str = "value") -> DataFrame:

@@ -26,12 +26,12 @@ from ..operators import ingest
 from ..sources.tables import DELIVERY_LINES_SCHEMA
 
 
-def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of delivered lines from files matching ``pattern`` in ``folder``."""
-    reader = spark.readStream.schema(DELIVERY_LINES_SCHEMA).option("pathGlobFilter", pattern)
+def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of delivered lines from ``path``: a table of one file, or a folder where part files land."""
+    reader = spark.readStream.schema(DELIVERY_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _batch_writer(targets: dict[str, callable]):

@@ -15,11 +15,12 @@ from ..operators.effects import EffectModel
 from ..sources.tables import SCORE_REQUESTS_SCHEMA
 
 
-def request_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCORE_REQUESTS_SCHEMA).option("pathGlobFilter", pattern)
+def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of score requests from ``path``: a table of one file, or a folder where part files land."""
+    reader = spark.readStream.schema(SCORE_REQUESTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def start_request_scoring(
