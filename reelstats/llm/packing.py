@@ -28,8 +28,8 @@ END_OF_TEXT = 1
 # Lengths above capacity / SMALL_SHARE are grouped and rounded; the rest are fitted afterwards.
 SMALL_SHARE = 3
 GROUPS = 200
-# Words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+# Words whose ids a worker remembers, those it met first; the rest are encoded anew in each batch.
+REMEMBERED_WORDS = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -49,6 +49,10 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.passing: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.passing[word]
 
     def learn(self, words: set[str]) -> None:
         """Encode many new words in one call; where a token starts tells whose it is."""
@@ -57,18 +61,15 @@ class WordEncoder(dict):
         found = self.tokenizer.encode(" ".join(listed), add_special_tokens=False)
         owner = np.searchsorted(ends, [start for start, _ in found.offsets], side="right")
         ids = np.array(found.ids, "<u4")
-        bounds = np.searchsorted(owner, np.arange(len(listed) + 1))
-        for k, word in enumerate(listed):
-            self[word] = ids[bounds[k] : bounds[k + 1]].tobytes()
+        bounds = np.searchsorted(owner, np.arange(len(listed) + 1)).tolist()
+        self.passing = {word: ids[a:b].tobytes() for word, a, b in zip(listed, bounds, bounds[1:])}
+        if len(self) + len(words) <= REMEMBERED_WORDS:
+            self.update(self.passing)
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        if len(self) + len(words) > REMEMBERED_WORDS:
-            self.clear()
-        self.learn(words.difference(self))
-        known = dict.__getitem__
-        return [b"".join([known(self, word) for word in parts]) for parts in split]
+        self.learn({word for words in split for word in words if word not in self})
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def encode(self, text: str) -> bytes:
         return self.encode_all([text])[0]
