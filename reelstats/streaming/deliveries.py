@@ -26,12 +26,18 @@ from ..operators import ingest
 from ..sources.tables import DELIVERY_LINES_SCHEMA
 
 
+def file_or_folder(path: str) -> str:
+    """``path`` as a pattern that matches it alone; without one, a stream takes no single file."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of delivered lines from ``path``: a table of one file, or a folder where part files land."""
     reader = spark.readStream.schema(DELIVERY_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(file_or_folder(path))
 
 
 def _batch_writer(targets: dict[str, callable]):

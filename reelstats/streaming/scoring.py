@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.effects import EffectModel
 from ..sources.tables import SCORE_REQUESTS_SCHEMA
+from .deliveries import file_or_folder
 
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -20,7 +21,7 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(SCORE_REQUESTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(file_or_folder(path))
 
 
 def start_request_scoring(

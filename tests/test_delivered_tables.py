@@ -34,6 +34,11 @@ def test_streams_read_tables_of_several_files(spark, part_tables):
     assert streams.stream_score_requests(spark, part_tables).count() == read_table(spark, part_tables, "score_requests").count()
 
 
+def test_streams_read_tables_of_one_file(spark, small_tables):
+    assert rows_of(streams.stream_rating_lines(spark, small_tables)) == rows_of(jobs.ingest_rating_lines(spark, small_tables))
+    assert streams.stream_score_requests(spark, small_tables).count() == read_table(spark, small_tables, "score_requests").count()
+
+
 def test_appended_deliveries_outlast_later_runs(spark, small_tables, tmp_path):
     shutil.copy(f"{small_tables}/ratings.parquet", tmp_path)
     stored = read_table(spark, str(tmp_path), "ratings").count()
