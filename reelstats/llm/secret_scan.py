@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 # Characters between two parts of one credential.
 SCOPE = 300
 
-ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# A look at the next character spares most places the list of words.
+ASSIGNED = r"""(?=[pstaPSTA])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 LEAST_VALUE = 6
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 # Parts of a credential that mean little alone: (kind, whether it is the secret part, pattern).
 PARTS = [
-    ("key", True, r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"),
-    ("login", False, r"""(?i:client_?id|key_?id|account|username|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""),
+    ("key", True, r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"),
+    ("login", False, r"""(?=[ckaulCKAUL])(?i:client_?id|key_?id|account|username|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""),
     ("endpoint", False, r"(?<![a-z0-9+.-])[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]+"),
 ]
+# Text that every match of a kind contains; finding it is cheaper than any pattern.
+CONTAINED = {"access": "AKIA", "endpoint": "://"}
 KINDS = ["assign", "access", "hex", *(kind for kind, _, _ in PARTS)]
 
 _SPAN = "struct<start:bigint,rank:int,end:bigint>"
@@ -51,7 +54,10 @@ def spans(text: Column, pattern: str, kind: str, value_length: int = 0) -> Colum
         fits = step["size"].isNotNull() & (step["value"] >= value_length)
         return F.struct(end.alias("at"), F.when(fits, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, nothing, add)["found"]).otherwise(nothing["found"])
+    present = text.rlike(pattern)
+    if kind in CONTAINED:
+        present = text.contains(CONTAINED[kind]) & present
+    return F.when(present, F.aggregate(steps, nothing, add)["found"]).otherwise(nothing["found"])
 
 
 def written(found: Column) -> Column:
@@ -103,7 +109,9 @@ def scan_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         F.concat(*weak).alias("weak"),
     )
     base = F.concat("assign", "access", "hex")
-    parts = found.select("text_key", F.explode(F.concat("weak", as_parts(F.col("access"), False))).alias("part")).select("text_key", "part.*").distinct()
+    # The plain explode would first filter by the list's size, and so search every text twice.
+    parts = found.select("text_key", F.explode_outer(F.concat("weak", as_parts(F.col("access"), False))).alias("part"))
+    parts = parts.where("part IS NOT NULL").select("text_key", "part.*").distinct()
     joined = found.join(linked_parts(parts, scope), "text_key", "left")
     outside = F.filter(
         F.coalesce("linked", F.array().cast(f"array<{_SPAN}>")),
