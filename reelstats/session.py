@@ -78,8 +78,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "for checkpoints and materialised tables"
         )
     root = tempfile.mkdtemp(prefix="reelstats-checkpoints-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
+    sc.setCheckpointDir(root)  # a running session doesn't let spark.checkpoint.dir be set
     return sc.getCheckpointDir() or root
 
 
