@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.text_batches import as_bytes, map_texts, texts_of
@@ -35,6 +35,8 @@ WHOLE_SETS = 36
 # A pair's similarity is estimated with a standard error of 0.06; this lets through all that may reach 0.75.
 ESTIMATE = 0.5
 REMEMBERED_WORDS = 500_000
+# Numbers of 64 bits in the bitmap of a sketch.
+BITMAP = 8
 
 
 class WordHashes(dict):
@@ -113,6 +115,17 @@ def likely(a: str, b: str):
     return shared >= ESTIMATE * F.size(union)
 
 
+def bitmap(retained: str) -> list[Column]:
+    """``BITMAP`` numbers with a bit for each value of a sketch (a column of arrays)."""
+
+    def part(k: int) -> Column:
+        here = F.filter(retained, lambda v: F.pmod(F.shiftright(v, 6), F.lit(BITMAP)) == k)
+        bit = lambda v: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(v, F.lit(64)).cast("int"))
+        return F.aggregate(here, F.lit(0).cast("long"), lambda bits, v: bits.bitwiseOR(bit(v)))
+
+    return [part(k).alias(f"bits_{k}") for k in range(BITMAP)]
+
+
 def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar."""
     sides = classes.select("id", "n_shingles", "retained")
@@ -187,11 +200,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     split = member.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
     split = split.where("n > 2 AND low < high").select("value", "leader")
     rest = member.join(split, "value").where("id <> leader").join(classes.select("id", "n_shingles", "retained"), "id")
-    rest = materialize(rest.select("value", "id", "group", "n_shingles", "retained"), "unjoined")
-    a, b = rest.toDF("value", "a", "g_a", "n_a", "r_a"), rest.toDF("value", "b", "g_b", "n_b", "r_b")
+    rest = materialize(rest.select("value", "id", "group", "n_shingles", "retained", *bitmap("retained")), "unjoined")
+    a, b = (rest.toDF("value", x, f"g_{x}", f"n_{x}", f"r_{x}", *(f"{x}_{k}" for k in range(BITMAP))) for x in "ab")
     near = (F.col("g_a") < F.col("g_b")) & (100 * F.least("n_a", "n_b") >= SIMILAR_PCT * F.greatest("n_a", "n_b"))
-    enough = F.size(F.array_intersect("r_a", "r_b")) * SKETCH >= SHARED * F.least(F.size("r_a"), F.size("r_b"))
-    more = a.join(b, (a["value"] == b["value"]) & near & enough & likely("r_a", "r_b")).select("a", "b").distinct()
+    needed = SHARED * F.least(F.size("r_a"), F.size("r_b"))
+    # Bits of one sketch that the other lacks are values it lacks: a cheap bound that settles most pairs.
+    lacking = sum((F.bit_count(F.col(f"a_{k}").bitwiseAND(F.bitwise_not(f"b_{k}"))) for k in range(BITMAP)), F.lit(0))
+    may = (F.size("r_a") - lacking) * SKETCH >= needed
+    enough = F.size(F.array_intersect("r_a", "r_b")) * SKETCH >= needed
+    more = a.join(b, (a["value"] == b["value"]) & near & may & enough & likely("r_a", "r_b")).select("a", "b").distinct()
     links = links.union(materialize(confirm(more, classes, docs), "links"))
 
     copies = usable.join(classes.select("id", "set_hash", "n_shingles"), ["set_hash", "n_shingles"]).where("doc_id <> id")
