@@ -73,6 +73,15 @@ def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def merged_spans(runs: list[int], length: int = LENGTH) -> np.ndarray:
+    """Starts and ends, in turn, of the bytes covered by runs of starts (first * 2**21 + how many)."""
+    ordered = np.sort(np.array(runs, np.int64))
+    first = ordered >> 21
+    end = np.maximum.accumulate(first + (ordered & 0x1FFFFF) + length - 1)
+    apart = first[1:] > end[:-1]
+    return np.stack([first[np.r_[True, apart]], end[np.r_[apart, True]]], 1).ravel()
+
+
 def _small_to_all(df: DataFrame, *lists: str) -> DataFrame:
     """``df`` (a key and lists of numbers), to be broadcast if it is small."""
     values = df.agg(F.sum(sum((F.size(c) for c in lists), F.lit(3)))).first()[0]
@@ -89,15 +98,18 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         return {"text_key": keys, "gram": gram, "whole": whole, "first": first, "n": n.astype(np.int32)}
 
     places = materialize(map_texts(texts, sample, "text_key long, gram long, whole long, first long, n int"), "cover")
-    kinds = places.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "first", "n")).alias("one"))
-    buckets = kinds.groupBy("gram").agg(F.sum("copies").alias("members"), F.count(F.lit(1)).alias("kinds")).where("members > 1")
-    live = materialize(kinds.join(buckets, "gram").select("gram", "whole", "copies", "kinds", "one.*"), "live-buckets")
-    copied = places.join(live.where("copies > 1").select("gram", "whole"), ["gram", "whole"]).select("text_key", "first", "n")
+    # Most grams occur once; what follows only handles the others.
+    shared = materialize(places.groupBy("gram").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("gram"), "shared-grams")
+    live = materialize(places.join(shared, "gram"), "live-places")
+    kinds = live.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "first", "n")).alias("one"))
+    kinds = materialize(kinds.select("gram", "whole", "copies", "one.*"), "kinds")
+    copied = live.join(kinds.where("copies > 1").select("gram", "whole"), ["gram", "whole"]).select("text_key", "first", "n")
+    buckets = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
 
     # A run of starts as one number: the first, how many, whether it is settled, whether its bucket is large.
     run = F.col("first") * (1 << 23) + F.col("n") * 4 + (F.col("copies") > 1).cast("int") * 2 + (F.col("kinds") > LARGE_BUCKET).cast("int")
     wanted = F.collect_list(F.struct("gram", run.alias("run")))
-    mixed = live.where("kinds > 1").groupBy("text_key").agg(wanted.alias("w")).select("text_key", F.col("w.gram").alias("grams"), F.col("w.run").alias("runs"))
+    mixed = kinds.join(buckets, "gram").groupBy("text_key").agg(wanted.alias("w")).select("text_key", F.col("w.gram").alias("grams"), F.col("w.run").alias("runs"))
     mixed = _small_to_all(materialize(mixed, "mixed-buckets"), "grams", "runs")
 
     def cut(part: pa.RecordBatch) -> dict:
@@ -156,18 +168,19 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
     found = repeated_starts(texts, length).groupBy("text_key").agg(F.collect_set(F.col("first") * (1 << 21) + F.col("n")).alias("runs"))
-    found = _small_to_all(materialize(found, "repeated"), "runs")
+
+    def merge(batches):
+        for batch in batches:
+            spans = [merged_spans(runs, length) for runs in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(pa.int64()))], ["text_key", "spans"])
+
+    found = _small_to_all(materialize(found.mapInArrow(merge, "text_key long, spans array<long>"), "repeated"), "spans")
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key")).join(found, "text_key", "left")
 
     def cut(part: pa.RecordBatch) -> dict:
         out: dict[str, list] = {"doc_id": part.column(0), "n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "removed": []}
-        for data, runs in zip(as_bytes(part.column(1)), part.column(2).to_pylist()):
-            spans: list[list[int]] = []
-            for first, end in sorted((r >> 21, (r >> 21) + (r & 0x1FFFFF) + length - 1) for r in runs or ()):
-                if spans and first <= spans[-1][1]:
-                    spans[-1][1] = max(end, spans[-1][1])
-                else:
-                    spans.append([first, end])
+        for data, bounds in zip(as_bytes(part.column(1)), part.column(2).to_pylist()):
+            spans = list(zip(bounds[::2], bounds[1::2])) if bounds else []
             digest, at = hashlib.sha256(), 0
             for first, end in spans:
                 digest.update(data[at:first])
@@ -179,4 +192,4 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return out
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<array<long>>"
-    return map_texts(rows.select("doc_id", "text", "runs"), cut, schema)
+    return map_texts(rows.select("doc_id", "text", "spans"), cut, schema)
