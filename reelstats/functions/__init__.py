@@ -1,7 +1,7 @@
 """Column expressions: parse rules, time and title features, strict aggregates."""
 
 from .calendar import day_label, epoch_to_timestamp, nearest_week, nearest_week_seconds
-from .columns import HALF_STEP_RATINGS, is_half_step, is_missing, null_safe_keys, row_hash, strict_avg
+from .columns import HALF_STEP_RATINGS, is_half_step, is_missing, row_hash, strict_avg
 from .lines import catalogue_id, movie_line_reason, parse_rating_line, split_movie_line
 from .titles import genre_names, release_year
 
@@ -16,7 +16,6 @@ __all__ = [
     "movie_line_reason",
     "nearest_week",
     "nearest_week_seconds",
-    "null_safe_keys",
     "parse_rating_line",
     "release_year",
     "row_hash",

@@ -1,5 +1,5 @@
 """Column expressions shared by the operators: strict means, missing values,
-rating validity, null-safe key matching and the split hash."""
+rating validity and the split hash."""
 
 from __future__ import annotations
 
@@ -43,15 +43,6 @@ def is_half_step(c: str | Column) -> Column:
     return F.coalesce(x.isin(HALF_STEP_RATINGS) & ~F.isnan(x), F.lit(False))
 
 
-def null_safe_keys(left, right, keys: list[str]) -> Column:
-    """Join condition where null matches null on every key."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def row_hash(seed, salt: str, cols: list[str]) -> Column:
     """Hex md5 of the seed, the salt and the row's values, nulls marked.
 

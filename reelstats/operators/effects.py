@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -108,6 +108,26 @@ class EffectModel:
         return out
 
 
+def save_model(model: EffectModel, path: str) -> None:
+    """Store ``model`` in the new folder ``path``, with typed levels, for ``load_model``.
+
+    The description is written last, so a save that was stopped midway can't
+    be loaded. An existing model is never overwritten: jobs may be reading it.
+    """
+    for i, effect in enumerate(model.effects):
+        effect.write.mode("error").parquet(f"{path}/effect-{i}")
+    about = [(model.label, model.mu, model.n_rows, model.factors, model.small)]
+    schema = "label string, mu double, n_rows bigint, factors array<string>, small array<boolean>"
+    SparkSession.active().createDataFrame(about, schema).write.mode("error").parquet(f"{path}/about")
+
+
+def load_model(spark: SparkSession, path: str) -> EffectModel:
+    """The model that ``save_model`` stored in ``path``; reads no ratings."""
+    about = spark.read.parquet(f"{path}/about").first().asDict()
+    effects = [spark.read.parquet(f"{path}/effect-{i}") for i in range(len(about["factors"]))]
+    return EffectModel(**about, effects=effects)
+
+
 def lookup(rows: DataFrame, effect: DataFrame, key: str, out: str, small: bool) -> DataFrame:
     """Left join of one effect onto ``rows`` by ``key``, null matching null."""
     side = effect.select(F.col(key).alias("_key"), F.col("effect").alias(out))

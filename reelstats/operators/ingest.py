@@ -76,7 +76,8 @@ def quarantined_movie_lines(lines: DataFrame) -> DataFrame:
 
 def latest_movie_lines(parsed: DataFrame) -> DataFrame:
     """Per movie id, the parsed line that arrived last (ties: greater source,
-    then greater line number), as one max over a struct: no sort, no window."""
+    then greater line number), as one max over a struct, partly
+    aggregated before the shuffle."""
     latest = parsed.groupBy("movie_id").agg(
         F.max(F.struct("arrived_at", "source", "line_no", "title", "genres")).alias("_l")
     )

@@ -400,10 +400,19 @@ release_year_effect = _effect(4)
 genre_effect = _effect(5)
 
 
-def fit_effect_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit the five-factor model on featured rows and write it as one table."""
+def _fitted_or_stored(spark: SparkSession, tables: str, job: str, factors: list[str], stored: str | None) -> fx.EffectModel:
+    return fx.load_model(spark, stored) if stored else _fit_on_featured(spark, tables, job, factors)
+
+
+def fit_effect_model(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Fit the five-factor model on featured rows and write it as one table.
+
+    ``store`` names a new folder to keep the model in, for the scoring jobs.
+    """
     out = job_folder(spark, "fit_effect_model", tables)
     model = fx.fit_effects(_featured_written(spark, tables, "fit_effect_model"), MODEL_FACTORS)
+    if store:
+        fx.save_model(model, store)
     return write_table(model.model_table(), f"{out}/model")
 
 
@@ -424,16 +433,22 @@ def training_rmse_by_depth(spark: SparkSession, tables: str) -> DataFrame:
     return fx.depth_leaderboard(model, featured).select("depth", "rmse", "n_rows")
 
 
-def predict_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    """mu + movie effect + user effect for every score request (null when unseen)."""
-    model = _fit_on_featured(spark, tables, "predict_ratings", MODEL_FACTORS[:2])
+def predict_ratings(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """mu + movie effect + user effect for every score request (null when unseen).
+
+    ``model`` is the folder of a stored model; without it, one is fitted on the rating log.
+    """
+    model = _fitted_or_stored(spark, tables, "predict_ratings", MODEL_FACTORS[:2], model)
     return model.predict(_t(spark, tables, "score_requests"), 2).select("request_id", "prediction")
 
 
-def score_requests_full(spark: SparkSession, tables: str) -> DataFrame:
-    """Five-factor predictions for score requests; an unseen level adds 0 and is counted."""
+def score_requests_full(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """Five-factor predictions for score requests; an unseen level adds 0 and is counted.
+
+    ``model`` is the folder of a stored model; without it, one is fitted on the rating log.
+    """
     out = job_folder(spark, "score_requests_full", tables)
-    model = fx.fit_effects(_featured_written(spark, tables, "score_requests_full"), MODEL_FACTORS)
+    model = _fitted_or_stored(spark, tables, "score_requests_full", MODEL_FACTORS, model)
     reqs = features.request_features(_t(spark, tables, "score_requests"), _t(spark, tables, "movies"))
     scored = model.with_effects(reqs)
     k = len(MODEL_FACTORS)
@@ -519,22 +534,16 @@ def unseen_week_report(spark: SparkSession, tables: str) -> DataFrame:
     """Held-out rows per rounded week that the model they are scored with never saw.
 
     The outer split covers only users and movies, so a validation week absent
-    from development (and, before inner coverage repair, a test week absent
-    from train) leaves a null prediction. Rows: (split_name, part,
-    week_of_rating, n_rows) for validation weeks unseen in development and
-    test weeks unseen in train.
+    from development leaves a null prediction. The inner split covers weeks
+    too, so its test rows have no such week. Rows: (split_name, part,
+    week_of_rating, n_rows).
     """
     out = job_folder(spark, "unseen_week_report", tables)
     featured = study.build_featured(_t(spark, tables, "ratings"), _t(spark, tables, "movies"), out)
     outer = study.outer_split(featured, out)
-    inner = study.inner_split(study.part(outer, "development"), out)
     key = "week_of_rating"
-
-    def unseen(name: str, split_table: DataFrame, held: str, kept: str) -> DataFrame:
-        weeks = relational.unseen_levels(study.part(split_table, held), study.part(split_table, kept), key)
-        return weeks.select(F.lit(name).alias("split_name"), F.lit(held).alias("part"), key, "n_rows")
-
-    report = unseen("outer", outer, "validation", "development").unionByName(unseen("inner", inner, "test", "train"))
+    weeks = relational.unseen_levels(study.part(outer, "validation"), study.part(outer, "development"), key)
+    report = weeks.select(F.lit("outer").alias("split_name"), F.lit("validation").alias("part"), key, "n_rows")
     return write_table(report, f"{out}/unseen_weeks")
 
 

@@ -61,15 +61,19 @@ def stream_movie_catalogue_upsert(spark: SparkSession, tables: str) -> DataFrame
     return spark.read.schema("movie_id bigint, title string, genres string, is_update boolean").parquet(f"{out}/sink/catalogue")
 
 
-def stream_score_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """Score requests as a stream against the movie-and-user model of the featured rows."""
+def stream_score_requests(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """Score requests as a stream against a movie-and-user model.
+
+    ``model`` is the folder of a stored model; without it, one is fitted on the rating log.
+    """
     out = job_folder(spark, "stream_score_requests", tables)
-    featured = write_table(
-        features.featured_ratings(read_table(spark, tables, "ratings"), read_table(spark, tables, "movies")), f"{out}/featured"
-    )
-    model = fx.fit_effects(featured, features.MODEL_FACTORS[:2])
+    if model:
+        fitted = fx.load_model(spark, model)
+    else:
+        rows = features.featured_ratings(read_table(spark, tables, "ratings"), read_table(spark, tables, "movies"))
+        fitted = fx.fit_effects(write_table(rows, f"{out}/featured"), features.MODEL_FACTORS[:2])
     q = start_request_scoring(
-        request_stream(spark, f"{tables}/score_requests.parquet"), model, 2, f"{out}/predictions", f"{out}/checkpoint"
+        request_stream(spark, f"{tables}/score_requests.parquet"), fitted, 2, f"{out}/predictions", f"{out}/checkpoint"
     )
     q.awaitTermination()
     return spark.read.schema("request_id bigint, prediction double").parquet(f"{out}/predictions")

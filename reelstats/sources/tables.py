@@ -58,11 +58,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema.
 
-    Declaring the schema skips inference and fails early when a file does
-    not carry the expected columns.
+    Declaring the schema skips inference. A declared column that the files
+    lack reads as null.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]

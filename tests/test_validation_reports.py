@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from reelstats.operators.relational import unseen_levels
-from reelstats.plans import jobs
+from reelstats.plans import jobs, study
 from reelstats.session import job_folder
 
 
@@ -61,8 +61,9 @@ def test_unseen_validation_weeks_are_the_unscored_rows_at_week_depth(by_depth, u
 
 def test_unseen_weeks_equal_a_brute_force_over_the_written_splits(spark, small_tables, unseen_weeks):
     out = job_folder(spark, "unseen_week_report", small_tables)
-    outer = spark.read.parquet(f"{out}/outer_split").select("split", "week_of_rating").collect()
-    inner = spark.read.parquet(f"{out}/inner_split").select("split", "week_of_rating").collect()
+    outer_split = spark.read.parquet(f"{out}/outer_split")
+    inner_split = study.inner_split(study.part(outer_split, "development"), out)
+    outer, inner = (rows.select("split", "week_of_rating").collect() for rows in (outer_split, inner_split))
 
     def brute(rows, held, kept):
         seen = {r["week_of_rating"] for r in rows if r["split"] == kept}
@@ -72,10 +73,6 @@ def test_unseen_weeks_equal_a_brute_force_over_the_written_splits(spark, small_t
                 counts[r["week_of_rating"]] = counts.get(r["week_of_rating"], 0) + 1
         return sorted(counts.items())
 
-    got = {
-        name: sorted((r["week_of_rating"], r["n_rows"]) for r in unseen_weeks if r["split_name"] == name)
-        for name in ("outer", "inner")
-    }
-    assert got["outer"] == brute(outer, "validation", "development")
-    # The inner split repairs coverage of every factor, weeks included.
-    assert got["inner"] == brute(inner, "test", "train") == []
+    assert sorted((r["week_of_rating"], r["n_rows"]) for r in unseen_weeks) == brute(outer, "validation", "development")
+    # The inner split repairs coverage of every factor, weeks included, so the report leaves it out.
+    assert brute(inner, "test", "train") == []
