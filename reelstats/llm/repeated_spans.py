@@ -103,7 +103,8 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     live = materialize(places.join(shared, "gram"), "live-places")
     kinds = live.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "first", "n")).alias("one"))
     kinds = materialize(kinds.select("gram", "whole", "copies", "one.*"), "kinds")
-    copied = live.join(kinds.where("copies > 1").select("gram", "whole"), ["gram", "whole"]).select("text_key", "first", "n")
+    # All places are spread like the texts; among the live ones, a frequent gram's lie together and couldn't be dealt out.
+    copied = places.join(kinds.where("copies > 1").select("gram", "whole"), ["gram", "whole"]).select("text_key", "first", "n")
     buckets = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
 
     # A run of starts as one number: the first, how many, whether it is settled, whether its bucket is large.
