@@ -7,7 +7,8 @@ suffixes that may agree for ``LENGTH`` bytes share the cover position's gram,
 their bucket, and each bucket is sorted by itself. Strings around a position
 that are copies as a whole are settled by their precomputed hashes alone; the
 bytes of only one string of each kind, and of those in mixed buckets only, are
-brought together and sorted.
+brought together and sorted. Buckets of very many kinds are never brought
+together: Spark counts the hashes of their strings of ``LENGTH`` bytes.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ LENGTH = 200
 GRAM = 32
 # Long texts are sampled in parts of this many starts.
 PART = 1 << 20
-# Buckets of more kinds of strings than this are dealt out again by the strings themselves.
+# Buckets of more kinds of strings than this are settled by counted hashes, so no task holds more strings at once.
 LARGE_BUCKET = 20_000
 # Tables of up to this many 8-byte values go to every task; larger ones are joined by a shuffle.
 BROADCAST_VALUES = 4_000_000
@@ -111,23 +112,23 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     run = F.col("first") * (1 << 23) + F.col("n") * 4 + (F.col("copies") > 1).cast("int") * 2 + (F.col("kinds") > LARGE_BUCKET).cast("int")
     wanted = F.collect_list(F.struct("gram", run.alias("run")))
     mixed = kinds.join(buckets, "gram").groupBy("text_key").agg(wanted.alias("w")).select("text_key", F.col("w.gram").alias("grams"), F.col("w.run").alias("runs"))
-    mixed = _small_to_all(materialize(mixed, "mixed-buckets"), "grams", "runs")
+    mixed = materialize(mixed, "mixed-buckets")
+
+    def texts_in(large: int) -> DataFrame:
+        """The texts with runs in large (1) or in other (0) buckets, with all their runs."""
+        return texts.join(_small_to_all(mixed.where(F.exists("runs", lambda r: r.bitwiseAND(F.lit(1)) == large)), "grams", "runs"), "text_key")
 
     def cut(part: pa.RecordBatch) -> dict:
         out: dict[str, list] = {"bucket": [], "string": [], "text_key": [], "first": [], "settled": []}
         for key, text, grams, runs in zip(part.column(0).to_pylist(), as_bytes(part.column(1)), *(c.to_pylist() for c in part.columns[2:])):
             for gram, run in zip(grams, runs):
-                start, count, settled, large = run >> 23, run >> 2 & 0x1FFFFF, bool(run & 2), run & 1
-                pieces = [(start + k, 1) for k in range(count)] if large else [(start, count)]
-                for first, n in pieces:
-                    string = text[first : first + n + length - 1]
-                    bucket = gram if not large else int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "big", signed=True)
-                    for name, value in zip(out, (bucket, string, key, first, settled)):
+                if not run & 1:
+                    first, n = run >> 23, run >> 2 & 0x1FFFFF
+                    for name, value in zip(out, (gram, text[first : first + n + length - 1], key, first, bool(run & 2))):
                         out[name].append(value)
         return out
 
-    wanted = texts.join(mixed, "text_key")
-    strings = map_texts(wanted, cut, "bucket long, string binary, text_key long, first long, settled boolean")
+    strings = map_texts(texts_in(large=0), cut, "bucket long, string binary, text_key long, first long, settled boolean")
     strings = strings.dropDuplicates(["bucket", "text_key", "first"]).repartition("bucket").sortWithinPartitions("bucket")
 
     def compare(batches):
@@ -155,7 +156,35 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield judge(pa.Table.from_batches(held))
 
-    return copied.unionByName(strings.mapInArrow(compare, "text_key long, first long, n int"))
+    found = copied.unionByName(strings.mapInArrow(compare, "text_key long, first long, n int"))
+    if mixed.where(F.exists("runs", lambda r: r.bitwiseAND(F.lit(1)) == 1)).isEmpty():
+        return found
+    return found.unionByName(_repeated_by_count(texts_in(large=1), length))
+
+
+def _repeated_by_count(texts: DataFrame, length: int) -> DataFrame:
+    """(text_key, first, n) for the unsettled starts in large buckets whose next ``length`` bytes also start elsewhere.
+
+    Only hashes leave the texts, and they are counted before they are shuffled,
+    so a string that very many texts share costs a task one row.
+    """
+
+    def starts(part: pa.RecordBatch) -> dict:
+        out: dict[str, list] = {"hash": [], "text_key": [], "first": [], "settled": []}
+        for key, text, runs in zip(part.column(0).to_pylist(), as_bytes(part.column(1)), part.column(3).to_pylist()):
+            for run in runs:
+                if run & 1:
+                    first, n = run >> 23, run >> 2 & 0x1FFFFF
+                    hashes = rolling_hashes(prefix_sums(np.frombuffer(text, np.uint8, n + length - 1, first)), length)
+                    for name, values in zip(out, (hashes.view(np.int64), np.full(n, key), np.arange(first, first + n), np.full(n, bool(run & 2)))):
+                        out[name].append(values)
+        return {name: np.concatenate(values) if values else [] for name, values in out.items()}
+
+    # An unsettled start lies in a text without copies, so whatever else has its hash is another place.
+    places = map_texts(texts, starts, "hash long, text_key long, first long, settled boolean")
+    again = places.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hash")
+    again = _small_to_all(materialize(again, "repeated-hashes"))
+    return places.where("NOT settled").join(again, "hash").select("text_key", "first", F.lit(1).alias("n"))
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
