@@ -3,8 +3,8 @@
 Assigned passwords, access key ids and long hexadecimal strings are reported
 wherever they stand. A random-looking string alone is weak evidence, and so is
 a user name or an address of a service. These parts are linked by an interval
-join: a weak candidate is reported when a complementary part lies within the
-same scope of the text. All of it runs as built-in column functions and joins.
+join: a weak candidate is reported when a complementary part, weak or not, lies
+within the same scope of the text. All of it runs as built-in column functions and joins.
 """
 
 from __future__ import annotations
@@ -110,7 +110,8 @@ def scan_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     )
     base = F.concat("assign", "access", "hex")
     # The plain explode would first filter by the list's size, and so search every text twice.
-    parts = found.select("text_key", F.explode_outer(F.concat("weak", as_parts(F.col("access"), False))).alias("part"))
+    strong = [as_parts(F.col(kind), secret) for kind, secret in (("access", False), ("assign", True), ("hex", True))]
+    parts = found.select("text_key", F.explode_outer(F.concat("weak", *strong)).alias("part"))
     parts = parts.where("part IS NOT NULL").select("text_key", "part.*").distinct()
     joined = found.join(linked_parts(parts, scope), "text_key", "left")
     outside = F.filter(
