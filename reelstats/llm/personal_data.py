@@ -46,14 +46,16 @@ _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 DISGUISE = re.compile(
     rf"""(?P<at>\s?[\[({{<]\s?(?:at|@)\s?[\])}}>]\s?|(?<=[A-Za-z0-9])\sat\s(?=[A-Za-z0-9-]+(?:\sdot\s|\s?[\[({{<]\s?dot)))
     |(?P<dot>\s?[\[({{<]\s?(?:dot|\.)\s?[\])}}>]\s?|(?<=[A-Za-z0-9])\sdot\s(?=[A-Za-z0-9]))
-    |(?P<digits>\b(?:plus[\s,-]+)?{_DIGIT}(?:[\s,-]+{_DIGIT}){{6,}}\b)
+    |(?P<digits>\bplus[\s,-]+(?=[0-9])|\b(?:plus[\s,-]+)?{_DIGIT}(?:[\s,-]+{_DIGIT})*\b(?!@))
     |(?P<unseen>[{UNSEEN}]+)
     |(?P<sign>[{"".join(LOOK_ALIKES)}{"".join(PLAIN_SIGNS)}！-～]|(?![0-9])\d)""",
     re.VERBOSE | re.IGNORECASE,
 )
 # In lower case, what disguises other than look-alike characters contain; most texts can skip the transducer.
 BRACKETED = re.compile(r"[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]")
-SPELLED = re.compile(rf"{_DIGIT}[\s,-]+{_DIGIT}[\s,-]")
+SPELLED = re.compile(rf"(?:plus|[0-9])[\s().,-]*{_DIGIT}|(?:plus|{_DIGIT})[\s().,-]+(?:{_DIGIT}|[0-9])")
+# As many digits, spelled or not, as the shortest phone number has, or two with a dot between them as in an IP address.
+NUMBER = re.compile(rf"(?:(?:{_DIGIT}|[0-9])[\s().,-]*+){{9}}|{_DIGIT}\.(?:{_DIGIT}|[0-9])|[0-9]\.{_DIGIT}")
 DOT_WORD = re.compile(r"\sdot\s")
 NOT_LATIN = re.compile(f"[^\x00-\x9f\xa1-\xac\xae-ɏ—-‣‥- ]")
 
@@ -141,7 +143,7 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     """Source spans of personal data that shows only once disguises are undone."""
     if text.isascii() or not NOT_LATIN.search(text):
         lower = text.lower()
-        if not any(pattern.search(lower) for pattern in (BRACKETED, SPELLED, DOT_WORD)):
+        if not any(pattern.search(lower) for pattern in (BRACKETED, DOT_WORD)) and not (SPELLED.search(lower) and NUMBER.search(lower)):
             return []
     plain, here, there, changed = plain_form(text)
     if not changed:
