@@ -28,12 +28,13 @@ from reelstats.session import bounded_broadcast, materialize
 SHINGLE_WORDS = 5
 SIMILAR_PCT = 75
 SKETCH = 48
-# Similar documents share at least this many retained values, but for a chance of about one in a million.
-SHARED = 27
+# Similar documents share at least this many retained values, but for a chance of about one in a million. That is
+# so for a shortened copy, too, whose values are all among the longer text's.
+SHARED = 21
 # Sets up to this size are similar only if they share this percentage of the larger one.
 WHOLE_SETS = 36
 # A pair's similarity is estimated with a standard error of 0.06; this lets through all that may reach 0.75.
-ESTIMATE = 0.5
+ESTIMATE = SHARED / SKETCH
 REMEMBERED_WORDS = 500_000
 # Numbers of 64 bits in the bitmap of a sketch.
 BITMAP = 8
