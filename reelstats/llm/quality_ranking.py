@@ -3,7 +3,8 @@
 Every labelled good document is preferred to every labelled bad one. The score
 is linear in features of the text and is fitted by the logistic loss on the
 feature differences of such pairs, so only the order of documents matters to
-it. A quantile of the training scores then cuts good from bad.
+it. A bounded sample gives the weights. A quantile of the scores of all labelled
+documents then cuts good from bad, so the cut follows their true shares.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.text_batches import as_bytes, map_texts, texts_of
+from reelstats.session import bounded_broadcast, materialize
 
-# At most this many labelled rows of each label, those with the smallest id hashes, train a model.
+# At most this many labelled rows of each label, those with the smallest id hashes, give a model its weights.
 MAX_LABELLED = 10_000
+# The cut's rank among the labelled scores is off by at most one in this many of them.
+CUT_ACCURACY = 100_000
 MAX_PAIRS = 200_000
 
 # Bytes counted together; every byte is in one class, those of multi-byte characters in "wide".
@@ -76,7 +80,7 @@ class RankingModel:
 
 
 def fit_ranking(features: np.ndarray, good: np.ndarray, penalty: float = 1e-3, steps: int = 60) -> RankingModel:
-    """Fit the pairwise logistic loss by Newton's method.
+    """Fit the pairwise logistic loss by Newton's method; the cut is left at 0.
 
     ``good`` marks the preferred rows. With one label only there are no pairs:
     all documents then score alike, on that label's side of the cut.
@@ -101,12 +105,22 @@ def fit_ranking(features: np.ndarray, good: np.ndarray, penalty: float = 1e-3, s
         if np.linalg.norm(step) < 1e-6:
             break
     model.weights = w
-    # The quantile of the scores that leaves the labelled share of bad documents below it.
-    ordered = np.sort(x @ w)
-    model.cut = float(ordered[len(worse) - 1 : len(worse) + 1].mean())
     return model
 
 
+def labelled_cut(found: DataFrame, model: RankingModel) -> float:
+    """The quantile of the scores in ``found`` (quality, features) that leaves its share of bad documents below it."""
+
+    def score(batches):
+        for batch in batches:
+            rows = np.array(batch.column(0).to_pylist()).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([pa.array(model.raw(rows))], ["raw"])
+
+    n, bad = found.agg(F.count(F.lit(1)), F.count_if(F.col("quality") == 0)).first()
+    places = [(bad - 0.5) / n, (bad + 0.5) / n]  # the last score below the cut and the first above it
+    return float(np.mean(found.select("features").mapInArrow(score, "raw double").agg(F.percentile_approx("raw", places, CUT_ACCURACY)).first()[0]))
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the third of ids whose labels no model may see."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
@@ -115,26 +129,30 @@ def held_out(doc_id: str = "doc_id"):
 def train_quality_ranking(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> RankingModel:
     """Train on the labelled documents outside the held-out third.
 
-    At most ``max_labelled`` rows of each label are used. Rows with a null id,
-    or a quality other than 0 and 1, are no labels; without any label every
-    document scores 0.5.
+    At most ``max_labelled`` rows of each label give the weights; all of them
+    give the cut. Rows with a null id, or a quality other than 0 and 1, are no
+    labels; without any label every document scores 0.5.
     """
-    usable = labels.select("doc_id", "quality").where(~held_out() & F.col("doc_id").isNotNull())
-    chosen = None
-    for quality in (0, 1):
-        few = usable.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-        chosen = few if chosen is None else chosen.unionByName(few)
-    rows = texts_of(docs).join(F.broadcast(chosen.distinct()), "doc_id").select("quality", "text")
+    usable = labels.select("doc_id", "quality").where(~held_out() & F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
+    usable, _ = bounded_broadcast(usable.distinct())
+    rows = texts_of(docs).join(usable, "doc_id").select("quality", "text", "doc_id")
 
     def measure(part: pa.RecordBatch) -> dict:
-        return {"quality": part.column(0), "features": [text_features(t) for t in as_bytes(part.column(1))]}
-
-    found = map_texts(rows, measure, "quality int, features array<double>").toPandas()
-    if not len(found):
+        features = [text_features(t) for t in as_bytes(part.column(1))]
+        return {"quality": part.column(0), "doc_id": part.column(2), "features": features}
+
+    found = materialize(map_texts(rows, measure, "quality int, doc_id long, features array<double>"), "labelled-features")
+    good, bad = (
+        found.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id", "features").limit(max_labelled).toPandas().features.tolist()
+        for quality in (1, 0)
+    )
+    if not good and not bad:
         n = len(FEATURES)
         return RankingModel(np.zeros(n), np.ones(n), np.zeros(n))
-    found = found.sort_values(["quality", "features"], key=lambda c: c if c.name == "quality" else c.map(tuple))
-    return fit_ranking(np.array(found.features.tolist()), found.quality.to_numpy() == 1)
+    model = fit_ranking(np.array(sorted(map(list, bad)) + sorted(map(list, good))), np.arange(len(bad) + len(good)) >= len(bad))
+    if good and bad:
+        model.cut = labelled_cut(found, model)
+    return model
 
 
 def score_quality(docs: DataFrame, model: RankingModel) -> DataFrame:
