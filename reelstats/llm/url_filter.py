@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.byte_hashes import mix
 from reelstats.llm.text_batches import as_bytes, map_texts
 
 # (verdict, host and path): for the host with all its subdomains, and paths that begin so. The longest wins.
@@ -27,8 +28,6 @@ RULES = [
 UNWANTED_TERMS = ["adult", "bets", "casino", "escort", "gambling", "jackpot", "pills", "poker", "porn", "spam", "viagra", "xxx"]
 
 ORDER = 4
-# Counts are kept by hash: contexts that share one of the 2**TABLE_BITS places add up, and none is left out.
-TABLE_BITS = 17
 SMOOTHING = 2.0
 # This share of the accepted addresses may score beyond the bound.
 FALSE_ALARMS = 0.001
@@ -52,8 +51,8 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]] = RUL
     return found
 
 
-def _places(addresses: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Table places of every character with its context and of the context alone, by order, and the characters' addresses."""
+def _keys(addresses: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of every character with its context and of the context alone, by order, and the characters' addresses."""
     sizes = np.array([len(a) + 1 for a in addresses], np.int64)
     pad = b"\x02" * ORDER
     chars = np.frombuffer(b"".join(pad + a + b"\x03" for a in addresses), np.uint8).astype(np.uint64)
@@ -62,50 +61,61 @@ def _places(addresses: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     context = np.full(len(at), 0x9E3779B97F4A7C15, np.uint64)
     pairs, contexts = [], []
 
-    def place(h: np.ndarray, order: int) -> np.ndarray:
-        h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        return (h >> np.uint64(64 - TABLE_BITS)).astype(np.int64) + (order << TABLE_BITS)
+    def key(h: np.ndarray, kind: int) -> np.ndarray:
+        """The last four bits tell the orders, and pairs from contexts."""
+        return (mix(h * np.uint64(0xBF58476D1CE4E5B9)) & ~np.uint64(15) | np.uint64(kind)).view(np.int64)
 
     for order in range(ORDER + 1):
         if order:
-            context = (context ^ chars[at - order]) * np.uint64(0x100000001B3)
-        contexts.append(place(context, order))
-        pairs.append(place((context ^ (chars[at] + np.uint64(256))) * np.uint64(0x100000001B3), order))
+            context = mix((context ^ chars[at - order]) * np.uint64(0x9E3779B97F4A7C15))
+        contexts.append(key(context, 2 * order))
+        pairs.append(key(context ^ (chars[at] + np.uint64(256)), 2 * order + 1))
     return np.array(pairs), np.array(contexts), owner
 
 
-def count_contexts(addresses: DataFrame) -> np.ndarray:
-    """Character counts over all ``addresses`` (unwanted boolean, address string).
+def count_contexts(addresses: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Exact character counts over all ``addresses`` (unwanted boolean, address string).
 
-    Indexed by model (0 accepted, 1 unwanted), by pairs or contexts, and by
-    place. Tasks count their own rows, Spark adds the counts up, and at most
-    the fixed number of places reaches the driver.
+    Returns the sorted hashes of all contexts and pairs, and their counts by
+    model (0 accepted, 1 unwanted). Tasks count their own rows and Spark adds
+    the counts up. The result grows with the distinct sequences of up to
+    ``ORDER`` + 1 characters, not with the addresses.
     """
-    size = (ORDER + 1) << TABLE_BITS
 
     def count(part: pa.RecordBatch) -> dict:
         unwanted = np.array(part.column(0).to_pylist(), bool)
-        pairs, contexts, owner = _places(as_bytes(part.column(1)))
-        model = unwanted[owner] * 2 * size
-        place, n = np.unique(np.concatenate([(pairs + model).ravel(), (contexts + model + size).ravel()]), return_counts=True)
-        return {"place": place, "n": n}
-
-    sums = map_texts(addresses, count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 * size, np.float32)
-    counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
-    return counts.reshape(2, 2, size)
+        pairs, contexts, owner = _keys(as_bytes(part.column(1)))
+        keys, counts = zip(*(np.unique(np.concatenate([pairs[:, own], contexts[:, own]]), return_counts=True) for own in (~unwanted[owner], unwanted[owner])))
+        nothing = [np.zeros(len(k), np.int64) for k in keys]
+        return {
+            "key": np.concatenate(keys),
+            "accepted": np.concatenate([counts[0], nothing[1]]),
+            "unwanted": np.concatenate([nothing[0], counts[1]]),
+        }
+
+    found = map_texts(addresses, count, "key long, accepted long, unwanted long")
+    sums = found.groupBy("key").agg(F.sum("accepted").alias("accepted"), F.sum("unwanted").alias("unwanted")).toArrow()
+    keys = sums["key"].to_numpy()
+    order = np.argsort(keys)
+    # The last entry is larger than any hash, so that every search ends at an entry.
+    counts = np.array([np.append(sums[c].to_numpy()[order], 0) for c in ("accepted", "unwanted")], np.float64)
+    return np.append(keys[order], np.iinfo(np.int64).max), counts
+
+
+def preference(addresses: list[bytes], model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log-likelihood of each address under the unwanted model less that under the other, per character."""
+    known, counts = model
+    pairs, contexts, owner = _keys(addresses)
 
+    def count(keys: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(known, keys)
+        return np.where(known[place] == keys, counts[:, place], 0)
 
-def preference(addresses: list[bytes], counts: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each address under the unwanted model less that under the other, per character."""
-    pairs, contexts, owner = _places(addresses)
-    logs = []
-    for pair_counts, context_counts in counts:
-        chance = np.full(len(owner), 1 / 256)
-        for pair, context in zip(pairs, contexts):
-            chance = (pair_counts[pair] + SMOOTHING * chance) / (np.maximum(context_counts[context], pair_counts[pair]) + SMOOTHING)
-        logs.append(np.log(chance))
-    return np.bincount(owner, logs[1] - logs[0], len(addresses)) / np.maximum(np.bincount(owner, minlength=len(addresses)), 1)
+    chance = np.full((2, len(owner)), 1 / 256)
+    for pair, context in zip(pairs, contexts):
+        chance = (count(pair) + SMOOTHING * chance) / (count(context) + SMOOTHING)
+    accepted, unwanted = np.log(chance)
+    return np.bincount(owner, unwanted - accepted, len(addresses)) / np.maximum(np.bincount(owner, minlength=len(addresses)), 1)
 
 
 def filter_urls(
@@ -127,8 +137,8 @@ def filter_urls(
     for word in unwanted_terms:
         term = term | F.col("host").contains(word)
     address = F.concat("host", "path")
-    counts = count_contexts(parsed.select(term.alias("unwanted"), address.alias("address")).where("address <> ''"))
-    model = pages.sparkSession.sparkContext.broadcast(counts)
+    contexts = count_contexts(parsed.select(term.alias("unwanted"), address.alias("address")).where("address <> ''"))
+    model = pages.sparkSession.sparkContext.broadcast(contexts)
 
     def judge(part: pa.RecordBatch) -> pa.RecordBatch:
         rows = part.column(0)
