@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.llm import (
+    byte_pairs,
     edit_matching,
+    filter_audit,
     license_scan,
+    manifest,
     near_duplicates,
     packing,
     personal_data,
@@ -23,6 +26,7 @@ from reelstats.llm import (
 )
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
@@ -83,3 +87,18 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents."""
     return license_scan.find_licenses(_table(spark, folder, "documents"))
+
+
+def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree, and whether damage to its text is noticed."""
+    return manifest.check_received_texts(_table(spark, folder, "documents"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove, per source, in every order they could run in."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the text that they decode to."""
+    return byte_pairs.round_trip_digests(_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER))

@@ -22,9 +22,14 @@ def texts_of(docs: DataFrame, key: str = "doc_id", text: str = "text", *others:
 
 
 def grouped_rows(batches: Iterator[pa.RecordBatch], size_by: int = 1, group_bytes: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of at most ``group_bytes`` bytes in column ``size_by`` (one row at least)."""
+    """The rows of ``batches`` in slices of at most ``group_bytes`` bytes in column ``size_by`` (one row at least).
+
+    The column holds texts or lists of 32-bit numbers.
+    """
     for batch in batches:
-        sizes = [n or 0 for n in pc.binary_length(batch.column(size_by)).to_pylist()]
+        column = batch.column(size_by)
+        lengths = pc.multiply(pc.list_value_length(column), 4) if pa.types.is_list(column.type) else pc.binary_length(column)
+        sizes = [n or 0 for n in lengths.to_pylist()]
         start = total = 0
         for i, n in enumerate(sizes):
             if total + n > group_bytes and i > start:
@@ -35,15 +40,17 @@ def grouped_rows(batches: Iterator[pa.RecordBatch], size_by: int = 1, group_byte
             yield batch.slice(start)
 
 
-def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict | pa.RecordBatch], schema: str | StructType) -> DataFrame:
-    """Apply ``function`` to slices of ``df`` bounded by the bytes of its second column.
+def map_texts(
+    df: DataFrame, function: Callable[[pa.RecordBatch], dict | pa.RecordBatch], schema: str | StructType, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
+    """Apply ``function`` to slices of ``df`` of at most ``group_bytes`` bytes in its second column.
 
     ``function`` returns columns by name, or a record batch, laid out as ``schema``.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in grouped_rows(batches):
+        for part in grouped_rows(batches, group_bytes=group_bytes):
             out = function(part)
             if isinstance(out, dict):
                 out = pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
