@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from ..functions import day_label, strict_avg
+from ..functions.calendar import SECONDS_PER_DAY
 from ..session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, materialize, materialize_measured
 
 # Leaderboard wording for the default factors.
@@ -128,6 +129,29 @@ def load_model(spark: SparkSession, path: str) -> EffectModel:
     return EffectModel(**about, effects=effects)
 
 
+def typed_levels(table: DataFrame) -> DataFrame:
+    """A model table (see ``EffectModel.model_table``) with its level texts back in their types.
+
+    The level is in the column of its factor's type: id_level, week_level,
+    year_level or genres_level; the others are null, and for the mean and for
+    a null level all four are.
+    """
+
+    def level(*factors: str) -> Column:
+        return F.when(F.col("factor").isin(*factors), F.col("level"))
+
+    day = F.unix_date(level("week_of_rating").cast("date")).cast("long")
+    return table.select(
+        "depth",
+        "factor",
+        level("movie_id", "user_id").cast("long").alias("id_level"),
+        F.timestamp_seconds(day * SECONDS_PER_DAY).alias("week_level"),
+        level("year_of_release").cast("int").alias("year_level"),
+        level("genres").alias("genres_level"),
+        "effect",
+    )
+
+
 def lookup(rows: DataFrame, effect: DataFrame, key: str, out: str, small: bool) -> DataFrame:
     """Left join of one effect onto ``rows`` by ``key``, null matching null."""
     side = effect.select(F.col(key).alias("_key"), F.col("effect").alias(out))

@@ -36,6 +36,17 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.filter(is_valid_rating())
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's current rating of each movie: user_id, movie_id, rating, ts and n_ratings.
+
+    The latest rating counts, of several at one time the highest. ``n_ratings``
+    says how often the user rated the movie, exact copies of a row counting once.
+    """
+    last = F.max(F.struct("ts", "rating")).alias("last")
+    found = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(last, F.count_distinct("rating", "ts").alias("n_ratings"))
+    return found.select("user_id", "movie_id", "last.rating", "last.ts", "n_ratings")
+
+
 def rejection_counts(ratings: DataFrame) -> DataFrame:
     """How many rating rows are left out of the analysis, and why (one pass).
 
