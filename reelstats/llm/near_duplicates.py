@@ -8,9 +8,14 @@ start, so copies never meet each other in a list.
 
 Rare values come first: two similar sets share so many retained values that
 they must meet in one of the rarest few of either, which keeps lists of common
-passages short. Lists are worked off in two steps. First every member meets one
-leader, which joins most of them. Then only members of different groups meet,
-so a large group of near copies costs as much as its number of members.
+passages short. Every member of a list meets one leader, which joins most of
+them, so a large group of near copies costs as much as its number of members.
+
+Where members of a list stay apart, sketches are too coarse to tell a passage
+that fills half of many texts from near copies. Those documents, and only
+those, get lists from their full shingle sets, again the rarest first. A
+similar pair's smaller set shares six sevenths of its shingles and the larger
+one three quarters, so a passage that fills less brings nobody together.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.text_batches import as_bytes, map_texts, texts_of
@@ -35,9 +40,11 @@ SHARED = 21
 WHOLE_SETS = 36
 # A pair's similarity is estimated with a standard error of 0.06; this lets through all that may reach 0.75.
 ESTIMATE = SHARED / SKETCH
-REMEMBERED_WORDS = 500_000
-# Numbers of 64 bits in the bitmap of a sketch.
-BITMAP = 8
+REMEMBERED_WORDS = 100_000
+# Shingles in this many of the documents that stayed apart are common. The most common ones are told to every task, at
+# most 32 MB of them. They decide only in which order a set's shingles are looked at, not which pairs are found.
+COMMON = 8
+MOST_COMMON = 2_000_000
 
 
 class WordHashes(dict):
@@ -116,17 +123,6 @@ def likely(a: str, b: str):
     return shared >= ESTIMATE * F.size(union)
 
 
-def bitmap(retained: str) -> list[Column]:
-    """``BITMAP`` numbers with a bit for each value of a sketch (a column of arrays)."""
-
-    def part(k: int) -> Column:
-        here = F.filter(retained, lambda v: F.pmod(F.shiftright(v, 6), F.lit(BITMAP)) == k)
-        bit = lambda v: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(v, F.lit(64)).cast("int"))
-        return F.aggregate(here, F.lit(0).cast("long"), lambda bits, v: bits.bitwiseOR(bit(v)))
-
-    return [part(k).alias(f"bits_{k}") for k in range(BITMAP)]
-
-
 def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar."""
     sides = classes.select("id", "n_shingles", "retained")
@@ -155,6 +151,82 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     return map_texts(both.select(F.lit(0).alias("_"), "text_a", "a", "b", "text_b"), check, "a long, b long")
 
 
+def with_leaders(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the smallest set in each list with every other one; the smallest has the least besides what they share."""
+    leaders = lists.groupBy("value").agg(F.min(F.struct("n_shingles", "id"))["id"].alias("a"))
+    return lists.join(leaders, "value").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+
+
+def full_lists(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Inverted lists of the rarest shingles of the documents ``ids``: (value, id, n_shingles, place, short).
+
+    ``place`` counts from the set's rarest shingle. A similar pair meets in a
+    list where the smaller set's entry is ``short``, among its rarest seventh;
+    the larger set's rarest quarter is listed.
+    """
+    ids, _ = bounded_broadcast(ids.withColumnRenamed("id", "doc_id"))
+    texts = texts_of(docs).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    def whole(part: pa.RecordBatch) -> dict:
+        return {"id": part.column(0), "shingles": [shingles(text) for text in as_bytes(part.column(1))]}
+
+    sets = materialize(map_texts(texts, whole, "id long, shingles array<long>"), "whole-sets")
+    counts = sets.select(F.explode("shingles").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "value").limit(MOST_COMMON).toArrow()
+    values, n = common["value"].to_numpy(), common["n"].to_numpy()
+    order = np.argsort(values)
+    table = docs.sparkSession.sparkContext.broadcast((np.r_[values[order], np.iinfo(np.int64).max], np.r_[n[order], 0]))
+
+    def rarest(batches):
+        values, counts = table.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                out: list[list] = [[], [], [], [], []]
+                part = batch.slice(start, 500)
+                for key, found in zip(part.column(0).to_pylist(), part.column(1)):
+                    found = found.values.to_numpy()
+                    at = np.searchsorted(values, found)
+                    carriers = np.where(values[at] == found, counts[at], 0)
+                    size = len(found)
+                    kept = size - -(-SIMILAR_PCT * size // 100) + 1
+                    smaller = size - -(-2 * SIMILAR_PCT * size // (100 + SIMILAR_PCT)) + 1
+                    places = np.arange(kept)
+                    columns = found[np.lexsort((found, carriers))[:kept]], np.full(kept, key), np.full(kept, size), places, places < smaller
+                    for column, values_ in zip(out, columns):
+                        column.append(values_)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["value", "id", "n_shingles", "place", "short"])
+
+    lists = materialize(sets.mapInArrow(rarest, "value long, id long, n_shingles long, place long, short boolean"), "full-lists")
+    shared = lists.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.max("short").alias("met")).where("n > 1 AND met")
+    return materialize(lists.join(shared.select("value"), "value", "left_semi"), "shared-lists")
+
+
+def still_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) from ``lists`` (see ``full_lists``) of different groups that may be similar.
+
+    The members of each list's leading group, that of its smallest set, meet
+    only the others, never each other.
+    """
+    member = lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    member = materialize(member, "members")
+    lead = member.groupBy("value").agg(
+        F.min(F.struct("n_shingles", "id", "group"))["group"].alias("lead"), F.min("group").alias("low"), F.max("group").alias("high")
+    )
+    member = materialize(member.join(lead.where("low < high").select("value", "lead"), "value"), "members")
+    a = member.where("group <> lead").select("value", *[F.col(c).alias(f"{c}_a") for c in ("id", "n_shingles", "place", "short", "group")])
+    b = member.select("value", (F.col("group") == F.col("lead")).alias("leads"), *[F.col(c).alias(f"{c}_b") for c in ("id", "n_shingles", "place", "short", "group")])
+    n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    # The pair's rarest common shingle is in both sets' lists; all others they share come after it in either.
+    left = F.least(n_a - F.col("place_a"), n_b - F.col("place_b"))
+    near = (
+        (F.col("group_a") != F.col("group_b"))
+        & (F.col("leads") | (F.col("id_a") < F.col("id_b")))
+        & F.when(n_a < n_b, F.col("short_a")).when(n_a > n_b, F.col("short_b")).otherwise(F.col("short_a") & F.col("short_b"))
+        & ((100 + SIMILAR_PCT) * left >= SIMILAR_PCT * (n_a + n_b))
+    )
+    return a.join(b, (a["value"] == b["value"]) & near).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """(id, group): for every id in ``links`` (a, b), the smallest id that links lead to.
 
@@ -191,26 +263,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = materialize(classes.select(F.col("first.doc_id").alias("id"), "set_hash", "n_shingles", "first.retained"), "classes")
     lists = materialize(rare_values(classes), "rare-values")
 
-    leaders = lists.groupBy("value").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n"))
-    pairs = lists.join(leaders, "value").where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    links = materialize(confirm(pairs, classes, docs), "links")
-
-    # What no leader joined: lists of three or more whose members are still in several groups.
-    groups = smallest_reachable(links)
-    member = lists.join(groups, "id", "left").select("value", "id", F.coalesce("group", "id").alias("group"))
-    split = member.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
-    split = split.where("n > 2 AND low < high").select("value", "leader")
-    rest = member.join(split, "value").where("id <> leader").join(classes.select("id", "n_shingles", "retained"), "id")
-    rest = materialize(rest.select("value", "id", "group", "n_shingles", "retained", *bitmap("retained")), "unjoined")
-    a, b = (rest.toDF("value", x, f"g_{x}", f"n_{x}", f"r_{x}", *(f"{x}_{k}" for k in range(BITMAP))) for x in "ab")
-    near = (F.col("g_a") < F.col("g_b")) & (100 * F.least("n_a", "n_b") >= SIMILAR_PCT * F.greatest("n_a", "n_b"))
-    needed = SHARED * F.least(F.size("r_a"), F.size("r_b"))
-    # Bits of one sketch that the other lacks are values it lacks: a cheap bound that settles most pairs.
-    lacking = sum((F.bit_count(F.col(f"a_{k}").bitwiseAND(F.bitwise_not(f"b_{k}"))) for k in range(BITMAP)), F.lit(0))
-    may = (F.size("r_a") - lacking) * SKETCH >= needed
-    enough = F.size(F.array_intersect("r_a", "r_b")) * SKETCH >= needed
-    more = a.join(b, (a["value"] == b["value"]) & near & may & enough & likely("r_a", "r_b")).select("a", "b").distinct()
-    links = links.union(materialize(confirm(more, classes, docs), "links"))
+    links = materialize(confirm(with_leaders(lists.join(classes.select("id", "n_shingles"), "id")), classes, docs), "links")
+
+    # What no leader joined: members of lists of three or more that are still in several groups.
+    member = materialize(lists.join(smallest_reachable(links), "id", "left").select("value", "id", F.coalesce("group", "id").alias("group")), "members")
+    split = member.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n"))
+    apart = member.join(split.where("n > 2 AND low < high").select("value"), "value", "left_semi").select("id").distinct()
+    full = full_lists(docs, materialize(apart, "apart"))
+    links = materialize(links.union(confirm(with_leaders(full.where("short")), classes, docs)), "links")
+    links = links.union(materialize(confirm(still_apart(full, smallest_reachable(links)), classes, docs), "links"))
 
     copies = usable.join(classes.select("id", "set_hash", "n_shingles"), ["set_hash", "n_shingles"]).where("doc_id <> id")
     groups = smallest_reachable(links.union(copies.select("id", "doc_id")))
