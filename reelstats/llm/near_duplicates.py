@@ -45,6 +45,7 @@ REMEMBERED_WORDS = 100_000
 # most 32 MB of them. They decide only in which order a set's shingles are looked at, not which pairs are found.
 COMMON = 8
 MOST_COMMON = 2_000_000
+EARLIER = 16
 
 
 class WordHashes(dict):
@@ -151,16 +152,23 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     return map_texts(both.select(F.lit(0).alias("_"), "text_a", "a", "b", "text_b"), check, "a long, b long")
 
 
-def with_leaders(lists: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the smallest set in each list with every other one; the smallest has the least besides what they share."""
-    leaders = lists.groupBy("value").agg(F.min(F.struct("n_shingles", "id"))["id"].alias("a"))
-    return lists.join(leaders, "value").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+def with_leaders(lists: DataFrame, drawn: int) -> DataFrame:
+    """Pairs (a, b) of the leaders of each list with every other member.
+
+    One leader is the smallest set, which has the least besides what all share.
+    ``drawn`` more are drawn by the list's value, so the members of many common lists
+    meet many different ones, and those similar to few others join, too.
+    """
+    orders = [F.struct("n_shingles", "id"), *(F.struct(F.xxhash64("id", "value", F.lit(k)), "id") for k in range(drawn))]
+    leaders = lists.groupBy("value").agg(F.array_distinct(F.array(*[F.min(order)["id"] for order in orders])).alias("leaders"))
+    pairs = lists.join(leaders, "value").select("id", F.explode("leaders").alias("a")).where("id <> a")
+    return pairs.select(F.least("id", "a").alias("a"), F.greatest("id", "a").alias("b")).distinct()
 
 
 def full_lists(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Inverted lists of the rarest shingles of the documents ``ids``: (value, id, n_shingles, place, short).
+    """Inverted lists of the rarest shingles of the documents ``ids``: (value, id, n_shingles, place, short, earlier).
 
-    ``place`` counts from the set's rarest shingle. A similar pair meets in a
+    ``place`` counts from the set's rarest shingle, and ``earlier`` holds a few of the listed ones before it. A similar pair meets in a
     list where the smaller set's entry is ``short``, among its rarest seventh;
     the larger set's rarest quarter is listed.
     """
@@ -198,7 +206,8 @@ def full_lists(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     lists = materialize(sets.mapInArrow(rarest, "value long, id long, n_shingles long, place long, short boolean"), "full-lists")
     shared = lists.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.max("short").alias("met")).where("n > 1 AND met")
-    return materialize(lists.join(shared.select("value"), "value", "left_semi"), "shared-lists")
+    earlier = F.collect_list("value").over(Window.partitionBy("id").orderBy("place").rowsBetween(-EARLIER, -1))
+    return materialize(lists.join(shared.select("value"), "value", "left_semi").withColumn("earlier", earlier), "shared-lists")
 
 
 def still_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
@@ -213,8 +222,9 @@ def still_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
         F.min(F.struct("n_shingles", "id", "group"))["group"].alias("lead"), F.min("group").alias("low"), F.max("group").alias("high")
     )
     member = materialize(member.join(lead.where("low < high").select("value", "lead"), "value"), "members")
-    a = member.where("group <> lead").select("value", *[F.col(c).alias(f"{c}_a") for c in ("id", "n_shingles", "place", "short", "group")])
-    b = member.select("value", (F.col("group") == F.col("lead")).alias("leads"), *[F.col(c).alias(f"{c}_b") for c in ("id", "n_shingles", "place", "short", "group")])
+    own = ("id", "n_shingles", "place", "short", "earlier", "group")
+    a = member.where("group <> lead").select("value", *[F.col(c).alias(f"{c}_a") for c in own])
+    b = member.select("value", (F.col("group") == F.col("lead")).alias("leads"), *[F.col(c).alias(f"{c}_b") for c in own])
     n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
     # The pair's rarest common shingle is in both sets' lists; all others they share come after it in either.
     left = F.least(n_a - F.col("place_a"), n_b - F.col("place_b"))
@@ -223,6 +233,7 @@ def still_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
         & (F.col("leads") | (F.col("id_a") < F.col("id_b")))
         & F.when(n_a < n_b, F.col("short_a")).when(n_a > n_b, F.col("short_b")).otherwise(F.col("short_a") & F.col("short_b"))
         & ((100 + SIMILAR_PCT) * left >= SIMILAR_PCT * (n_a + n_b))
+        & ~F.arrays_overlap("earlier_a", "earlier_b")  # else the pair is found in the list of that value
     )
     return a.join(b, (a["value"] == b["value"]) & near).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
@@ -263,14 +274,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = materialize(classes.select(F.col("first.doc_id").alias("id"), "set_hash", "n_shingles", "first.retained"), "classes")
     lists = materialize(rare_values(classes), "rare-values")
 
-    links = materialize(confirm(with_leaders(lists.join(classes.select("id", "n_shingles"), "id")), classes, docs), "links")
+    links = materialize(confirm(with_leaders(lists.join(classes.select("id", "n_shingles"), "id"), 1), classes, docs), "links")
 
     # What no leader joined: members of lists of three or more that are still in several groups.
     member = materialize(lists.join(smallest_reachable(links), "id", "left").select("value", "id", F.coalesce("group", "id").alias("group")), "members")
     split = member.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n"))
     apart = member.join(split.where("n > 2 AND low < high").select("value"), "value", "left_semi").select("id").distinct()
     full = full_lists(docs, materialize(apart, "apart"))
-    links = materialize(links.union(confirm(with_leaders(full.where("short")), classes, docs)), "links")
+    links = materialize(links.union(confirm(with_leaders(full.where("short"), 4), classes, docs)), "links")
     links = links.union(materialize(confirm(still_apart(full, smallest_reachable(links)), classes, docs), "links"))
 
     copies = usable.join(classes.select("id", "set_hash", "n_shingles"), ["set_hash", "n_shingles"]).where("doc_id <> id")
