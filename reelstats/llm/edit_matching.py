@@ -22,6 +22,7 @@ EDIT_SHARE = 0.06
 # Benchmark characters that one pass over the documents looks for; a larger benchmark takes several passes.
 BLOCK_CHARS = 8_000_000
 TABLE_BITS = 24
+REPEATS = 3
 
 SCHEMA = "doc_id long, item_id long, start long, end long, edits long"
 
@@ -50,6 +51,15 @@ def grams(chars: np.ndarray, q: int = Q) -> np.ndarray:
     return h >> np.uint32(32 - TABLE_BITS)
 
 
+def unrepeated(found: np.ndarray) -> np.ndarray:
+    """The places of those q-grams that an item has at most ``REPEATS`` times.
+
+    The others, as in a line of dashes, would match every place of such a line in a text.
+    """
+    _, same, counts = np.unique(found, return_inverse=True, return_counts=True)
+    return np.flatnonzero(counts[same] <= REPEATS)
+
+
 def banded_edits(passage: np.ndarray, text: np.ndarray, diagonal: int, reach: int, most: int) -> tuple[int, int, int] | None:
     """The cheapest alignment of the whole ``passage`` inside ``text`` near one diagonal.
 
@@ -92,18 +102,19 @@ class PassageIndex:
         self.ids = [i for i, _ in items]
         self.items = [codes(folded(t)) for _, t in items]
         found = [grams(c) for c in self.items]
+        kept = [unrepeated(g) for g in found]
         # Fewer edits where the bound of the lemma would fall under a quarter of an item's q-grams.
-        self.edits = [min(int(edit_share * len(c)), (len(g) - len(g) // 4) // Q) for c, g in zip(self.items, found)]
-        self.needed = np.array([len(g) - Q * e for g, e in zip(found, self.edits)])
+        self.edits = [min(int(edit_share * len(c)), (len(k) - len(k) // 4) // Q) for c, k in zip(self.items, kept)]
+        self.needed = np.array([len(k) - Q * e for k, e in zip(kept, self.edits)])
         # By class of similar lengths: a match of one of its items puts this many known q-grams into a window of this length.
         reach = np.array([len(g) + e for g, e in zip(found, self.edits)])
         classes = np.ceil(np.log(reach) / np.log(1.35)).astype(int)
         self.windows = [(int(reach[classes == c].max()), int(self.needed[classes == c].min())) for c in np.unique(classes)]
-        gram = np.concatenate([*found, np.zeros(0, np.uint32)])
+        gram = np.concatenate([*(g[k] for g, k in zip(found, kept)), np.zeros(0, np.uint32)])
         order = np.argsort(gram, kind="stable")
         self.gram = gram[order]
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in found])[order]
-        self.place = np.concatenate([*(np.arange(len(g)) for g in found), np.zeros(0, np.int64)])[order].astype(np.int64)
+        self.item = np.repeat(np.arange(len(items)), [len(k) for k in kept])[order]
+        self.place = np.concatenate([*kept, np.zeros(0, np.int64)])[order].astype(np.int64)
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[self.gram] = True
 
@@ -161,12 +172,13 @@ class PassageIndex:
 def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS):
     """The benchmark's items, ``(item_id, text)``, in lists of at most ``block_chars`` characters.
 
-    Items shorter than ``Q`` characters, null texts and null ids can't be searched for.
+    Items shorter than ``Q`` characters or of one short pattern throughout (a
+    line of dashes), null texts and null ids can't be searched for.
     """
     block, size = [], 0
     rows = benchmark.select("item_id", "text").where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).distinct()
     for item_id, text in rows.orderBy("item_id", "text").toLocalIterator():
-        if len(folded(text)) < Q:
+        if not len(unrepeated(grams(codes(folded(text))))):
             continue
         if block and size + len(text) > block_chars:
             yield block

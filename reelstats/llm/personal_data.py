@@ -57,6 +57,9 @@ SPELLED = re.compile(rf"(?:plus|[0-9])[\s().,-]*{_DIGIT}|(?:plus|{_DIGIT})[\s().
 # As many digits, spelled or not, as the shortest phone number has, or two with a dot between them as in an IP address.
 NUMBER = re.compile(rf"(?:(?:{_DIGIT}|[0-9])[\s().,-]*+){{9}}|{_DIGIT}\.(?:{_DIGIT}|[0-9])|[0-9]\.{_DIGIT}")
 DOT_WORD = re.compile(r"\sdot\s")
+# What announces a phone number shortly before it.
+PHONE_CUE = re.compile(r"\b(?:call|dial|phone|telephone|tel|ring|mobile|cell|number|reach|fax|text)\b", re.IGNORECASE)
+CUE_REACH = 40
 NOT_LATIN = re.compile(f"[^\x00-\x9f\xa1-\xac\xae-ɏ—-‣‥- ]")
 
 Span = tuple[int, int, str]
@@ -97,6 +100,11 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def counts_along(digits: str) -> bool:
+    """Whether at least half of the steps between ``digits`` go up or down by one, as in counting aloud."""
+    return 2 * sum(abs(int(a) - int(b)) == 1 for a, b in zip(digits, digits[1:])) >= len(digits) - 1
+
+
 def plain_form(text: str) -> tuple[str, list[int], list[int], list[tuple[int, int]]]:
     """``text`` without disguises, with what maps it back.
 
@@ -161,9 +169,10 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
         return there[k] if inside else there[k] + at - here[k]
 
     found = plain_spans(plain)
-    for start, end in changed:  # spelled digits are a phone number without a plus sign, too
-        if 9 <= end - start <= 15 and plain[start:end].isdecimal():
-            found.append((start, end, "phone"))
+    for start, end in changed:  # spelled digits are a phone number without a plus sign, too, unless somebody just counts
+        if 9 <= end - start <= 15 and (digits := plain[start:end]).isdecimal():
+            if not counts_along(digits) or PHONE_CUE.search(plain, max(0, start - CUE_REACH), start):
+                found.append((start, end, "phone"))
     out = set()
     for start, end, kind in found:
         k = bisect_right(starts, end - 1) - 1

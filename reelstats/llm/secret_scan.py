@@ -28,6 +28,7 @@ PARTS = [
 ]
 # Text that every match of a kind contains; finding it is cheaper than any pattern.
 CONTAINED = {"access": "AKIA", "endpoint": "://"}
+PORTION = 256
 KINDS = ["assign", "access", "hex", *(kind for kind, _, _ in PARTS)]
 
 _SPAN = "struct<start:bigint,rank:int,end:bigint>"
@@ -54,10 +55,21 @@ def spans(text: Column, pattern: str, kind: str, value_length: int = 0) -> Colum
         fits = step["size"].isNotNull() & (step["value"] >= value_length)
         return F.struct(end.alias("at"), F.when(fits, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
+    def add_some(state: Column, some: Column) -> Column:
+        done = F.aggregate(some, F.struct(state["at"].alias("at"), nothing["found"].alias("found")), add)
+        return F.struct(done["at"].alias("at"), F.concat(state["found"], F.array(done["found"])).alias("found"))
+
+    def located(steps: Column) -> Column:
+        # Each addition copies the list, so long ones are put together from short ones.
+        last = (F.size(steps) / PORTION).cast("int")
+        portions = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(steps, k * PORTION + 1, F.lit(PORTION)))
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("found"))
+        return F.flatten(F.aggregate(portions, start, add_some)["found"])
+
     present = text.rlike(pattern)
     if kind in CONTAINED:
         present = text.contains(CONTAINED[kind]) & present
-    return F.when(present, F.aggregate(steps, nothing, add)["found"]).otherwise(nothing["found"])
+    return F.when(present, F.transform(F.array(steps), located)[0]).otherwise(nothing["found"])
 
 
 def written(found: Column) -> Column:
