@@ -19,9 +19,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.ranking import with_ranks
 from reelstats.session import bounded_broadcast, materialize
 
 FAN_OUT = 3
@@ -40,24 +41,6 @@ def sha256_of(values: list[Column]) -> Column:
     return F.sha2(F.concat(*map(framed, values)), 256)
 
 
-def ranked(nodes: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """``nodes`` with ``rank`` (from 0) in the order of ``order`` and ``size``, both within ``group``.
-
-    Rows are range partitioned, so a group of any size is sorted in many tasks.
-    A row's place in its partition and the counts of the partitions before it give its rank.
-    """
-    placed = nodes.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    placed = materialize(placed.withColumn("place", F.monotonically_increasing_id()), "placed-nodes")
-    task = F.shiftright("place", 33).alias("task")
-    parts = placed.groupBy(group, task).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-    whole = Window.partitionBy(group)
-    before = F.sum("n").over(whole.orderBy("task")) - F.col("n") - F.col("first")
-    parts = parts.select(F.col(group).alias("_group"), F.col("task").alias("_task"), before.alias("shift"), F.sum("n").over(whole).alias("size"))
-    parts, _ = bounded_broadcast(materialize(parts, "node-counts"))
-    here = placed[group].eqNullSafe(parts["_group"]) & (F.shiftright("place", 33) == parts["_task"])
-    return placed.join(parts, here).select(*nodes.columns, (F.col("place") + F.col("shift")).alias("rank"), "size")
-
-
 def height(size: Column) -> Column:
     """How many times ``size`` nodes are grouped by three until one is left."""
     levels = [FAN_OUT**k for k in range(40)]
@@ -157,10 +140,11 @@ def build_manifest(docs: DataFrame, received: Column | None = None) -> DataFrame
     leaves = docs.select(
         "doc_id", "source", sha256_of([*others, F.col("text")]).alias("hash"), sha256_of([*others, received]).alias("received")
     )
-    sources = tree(ranked(leaves, "source", ["doc_id", "hash"]), "source")
+    leaves = materialize(leaves, "leaf-hashes")  # so that each text is read once
+    sources = tree(with_ranks(leaves, ["doc_id", "hash"], within=["source"]), "source")
     sources = materialize(sources, "manifest-leaves")
     subroots = sources.groupBy("source").agg(F.first("top").alias("hash")).withColumn("table", F.lit(0))
-    whole = tree(ranked(subroots, "table", ["source"]), "table")
+    whole = tree(with_ranks(materialize(subroots, "subroots"), ["source"], within=["table"]), "table")
     upper, _ = bounded_broadcast(
         materialize(whole.select(F.col("source").alias("_source"), F.col("top").alias("root"), F.col("path").alias("upper")), "manifest-sources")
     )
