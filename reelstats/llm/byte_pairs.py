@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.text_batches import map_texts, texts_of
+from reelstats.llm.text_batches import forget_after_use, map_texts, texts_of
 
 # Kinds of characters. A word is a run of one kind, with a space before it if there is one.
 OTHER, LETTER, NUMBER, BLANK, BORDER = range(5)
@@ -218,6 +218,7 @@ class BytePairs:
 
 
 _coders: dict[int, BytePairs] = {}
+forget_after_use(__name__, _coders.clear)
 
 
 def coder(tokenizer_json: str) -> BytePairs:

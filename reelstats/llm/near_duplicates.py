@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.text_batches import as_bytes, map_texts, texts_of
+from reelstats.llm.text_batches import as_bytes, forget_after_use, map_texts, texts_of
 from reelstats.session import bounded_broadcast, materialize
 
 SHINGLE_WORDS = 5
@@ -59,6 +59,7 @@ class WordHashes(dict):
 
 
 _words = WordHashes()
+forget_after_use(__name__, _words.clear)
 
 
 def shingles(text: bytes) -> np.ndarray:

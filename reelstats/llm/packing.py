@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.text_batches import map_texts, texts_of
+from reelstats.llm.text_batches import forget_after_use, map_texts, texts_of
 from reelstats.session import materialize
 
 CAPACITY = 4096
@@ -29,11 +29,12 @@ END_OF_TEXT = 1
 SMALL_SHARE = 3
 GROUPS = 200
 # Words whose ids a worker remembers, those it met first; the rest are encoded anew in each batch.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 450_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 _encoders: dict[int, "WordEncoder"] = {}
+forget_after_use(__name__, _encoders.clear)
 
 
 class WordEncoder(dict):

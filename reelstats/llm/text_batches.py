@@ -15,6 +15,17 @@ from pyspark.sql.types import StructType
 # working arrays stay small however many rows an Arrow batch holds.
 GROUP_BYTES = 2 << 20
 
+_remembered: dict[str, Callable[[], None]] = {}
+
+
+def forget_after_use(module: str, forget: Callable[[], None]) -> None:
+    """Call ``forget`` in a worker process once it runs ``map_texts`` for another module.
+
+    Workers outlive their tasks, so what one operator remembers there would
+    take memory from the next.
+    """
+    _remembered[module] = forget
+
 
 def texts_of(docs: DataFrame, key: str = "doc_id", text: str = "text", *others: str) -> DataFrame:
     """``key`` and ``text`` (null: empty) of ``docs``, whatever other columns it has."""
@@ -50,6 +61,9 @@ def map_texts(
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for module, forget in _remembered.items():
+            if module != function.__module__:
+                forget()
         for part in grouped_rows(batches, group_bytes=group_bytes):
             out = function(part)
             if isinstance(out, dict):
