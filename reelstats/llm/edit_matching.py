@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.text_batches import map_texts, texts_of
+from reelstats.llm.text_batches import map_rows, map_texts, texts_of
 
 Q = 8
 # A passage may differ from the benchmark by this share of its characters.
@@ -218,17 +218,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: f
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """The rows of ``docs``, with all their columns, that contain no benchmark item."""
-    names = [f"`{c}`" for c in docs.columns]
     for items in benchmark_blocks(benchmark):
         block = docs.sparkSession.sparkContext.broadcast(items)
         index: list[PassageIndex] = []
 
-        def clean(part: pa.RecordBatch, block=block, index=index) -> pa.RecordBatch:
+        def clean(part: pa.RecordBatch, texts: pa.Array, block=block, index=index) -> pa.RecordBatch:
             if not index:
                 index.append(PassageIndex(block.value, edit_share))
-            kept = pa.array([not index[0].search(folded(t)) for t in part.column(1).to_pylist()], pa.bool_())
-            return pa.RecordBatch.from_struct_array(part.column(0).filter(kept))
+            return part.filter(pa.array([not index[0].search(folded(t)) for t in texts.to_pylist()], pa.bool_()))
 
-        rows = docs.select(F.struct(*names).alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-        docs = map_texts(rows, clean, docs.schema)
+        docs = map_rows(docs, clean)
     return docs

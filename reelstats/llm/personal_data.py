@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.text_batches import map_texts, texts_of
+from reelstats.llm.text_batches import map_rows, map_texts, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -239,14 +239,14 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked in ``text``; ``n_chars``, where present, follows. Null texts stay null."""
     names = docs.columns
 
-    def rewrite(part: pa.RecordBatch) -> pa.RecordBatch:
-        rows = pa.RecordBatch.from_struct_array(part.column(0))
-        texts = [None if t is None else mask(t) for t in part.column(1).to_pylist()]
-        columns = list(rows.columns)
-        columns[names.index("text")] = pa.array(texts, rows.schema.field("text").type)
-        return pa.RecordBatch.from_arrays(columns, schema=rows.schema)
+    def rewrite(part: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        at = names.index("text")
+        masked = [mask(t) if known else None for t, known in zip(texts.to_pylist(), part.column(at).is_valid().to_pylist())]
+        columns = list(part.columns)
+        columns[at] = pa.array(masked, part.schema.field(at).type)
+        return pa.RecordBatch.from_arrays(columns, schema=part.schema)
 
-    masked = map_texts(docs.select(F.struct(*(f"`{c}`" for c in names)).alias("row"), "text"), rewrite, docs.schema)
+    masked = map_rows(docs, rewrite)
     if "n_chars" in names:
         masked = masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return masked

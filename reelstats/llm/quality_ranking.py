@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.text_batches import as_bytes, map_texts, texts_of
+from reelstats.llm.text_batches import as_bytes, map_rows, map_texts, texts_of
 from reelstats.session import bounded_broadcast, materialize
 
 # At most this many labelled rows of each label, those with the smallest id hashes, give a model its weights.
@@ -172,11 +172,9 @@ def score_quality(docs: DataFrame, model: RankingModel) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, model: RankingModel) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores 0.5 or more."""
-    names = [f"`{c}`" for c in docs.columns]
 
-    def judge(part: pa.RecordBatch) -> pa.RecordBatch:
-        rows = np.array([text_features(t) for t in as_bytes(part.column(1))]).reshape(-1, len(FEATURES))
-        return pa.RecordBatch.from_struct_array(part.column(0).filter(pa.array(model.score(rows) >= 0.5)))
+    def judge(part: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        rows = np.array([text_features(t) for t in as_bytes(texts)]).reshape(-1, len(FEATURES))
+        return part.filter(pa.array(model.score(rows) >= 0.5))
 
-    rows = docs.select(F.struct(*names).alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return map_texts(rows, judge, docs.schema)
+    return map_rows(docs, judge)

@@ -27,6 +27,12 @@ def forget_after_use(module: str, forget: Callable[[], None]) -> None:
     _remembered[module] = forget
 
 
+def forget_others(module: str) -> None:
+    for other, forget in _remembered.items():
+        if other != module:
+            forget()
+
+
 def texts_of(docs: DataFrame, key: str = "doc_id", text: str = "text", *others: str) -> DataFrame:
     """``key`` and ``text`` (null: empty) of ``docs``, whatever other columns it has."""
     return docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias(text), *others)
@@ -61,9 +67,7 @@ def map_texts(
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for module, forget in _remembered.items():
-            if module != function.__module__:
-                forget()
+        forget_others(function.__module__)
         for part in grouped_rows(batches, group_bytes=group_bytes):
             out = function(part)
             if isinstance(out, dict):
@@ -73,6 +77,19 @@ def map_texts(
     return df.mapInArrow(run, schema)
 
 
+def map_rows(docs: DataFrame, function: Callable[[pa.RecordBatch, pa.Array], pa.RecordBatch]) -> DataFrame:
+    """Apply ``function`` to slices of whole rows of ``docs`` and their texts (null: empty); it returns rows of the same columns."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(function.__module__)
+        for part in grouped_rows((pa.RecordBatch.from_struct_array(batch.column(0)) for batch in batches), size_by=at):
+            yield function(part, pc.fill_null(part.column(at), ""))
+
+    # One struct, because Spark takes a dot in a column's name for a field.
+    return docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("row")).mapInArrow(run, docs.schema)
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column."""
     return column.cast(pa.binary()).to_pylist()
