@@ -52,3 +52,25 @@ def row_hash(seed, salt: str, cols: list[str]) -> Column:
     parts = [F.lit(str(seed)), F.lit(salt)]
     parts += [F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in cols]
     return F.md5(F.concat_ws(":", *parts))
+
+
+# Hex characters of a row hash that a stored order keeps: 32 bits.
+STORED_HASH_CHARS = 8
+_HALF_RANGE = 1 << 31
+
+
+def stored_order(full_hash: Column) -> Column:
+    """The first 32 bits of a hex hash as an integer that sorts as the hash does."""
+    start = F.conv(F.substring(full_hash, 1, STORED_HASH_CHARS), 16, 10).cast("long")
+    return (start - _HALF_RANGE).cast("int")
+
+
+def stored_hash_start(order: str) -> Column:
+    """The hex characters that ``stored_order`` kept in column ``order``."""
+    return F.lower(F.lpad(F.hex(F.col(order).cast("long") + _HALF_RANGE), STORED_HASH_CHARS, "0"))
+
+
+def stored_range(prefix: str) -> tuple[int, int]:
+    """The lowest and the highest stored order of hashes that start with ``prefix``."""
+    low, high = (int(prefix.ljust(STORED_HASH_CHARS, fill), 16) - _HALF_RANGE for fill in "0f")
+    return low, high

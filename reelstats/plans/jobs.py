@@ -307,7 +307,7 @@ def prepare_development_and_validation(spark: SparkSession, tables: str) -> Data
     write_table(features.rejection_counts(ratings), f"{out}/rejections")
     write_table(profile.data_audit(ratings, movies), f"{out}/audit")
     featured = study.build_featured(ratings, movies, out)
-    rows = featured.select(*study.SPLIT_COLUMNS)
+    rows = study.split_rows(featured)
     flagged = study.split_flags(rows, study.OUTER_SALT)
     outer = write_table(
         split.covered_split(rows, study.OUTER_KEYS, flagged=flagged), f"{out}/outer_split", partition_by=["split"]
@@ -324,7 +324,7 @@ def holdout_coverage_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per split and factor: held-out rows, rows with an unseen level, rows moved back."""
     out = job_folder(spark, "holdout_coverage_report", tables)
     featured = study.build_featured(_t(spark, tables, "ratings"), _t(spark, tables, "movies"), out)
-    rows = featured.select(*study.SPLIT_COLUMNS)
+    rows = study.split_rows(featured)
     outer_flags = study.split_flags(rows, study.OUTER_SALT)
     outer = write_table(split.covered_split(rows, study.OUTER_KEYS, flagged=outer_flags), f"{out}/outer_split", partition_by=["split"])
     dev = study.part(outer, "development")
@@ -345,7 +345,7 @@ def split_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """
     out = job_folder(spark, "split_sizes", tables)
     featured = study.build_featured(_t(spark, tables, "ratings"), _t(spark, tables, "movies"), out)
-    rows = featured.select(*study.SPLIT_COLUMNS)
+    rows = study.split_rows(featured)
     outer_flags = study.split_flags(rows, study.OUTER_SALT)
     outer = write_table(
         split.covered_split(rows, study.OUTER_KEYS, flagged=outer_flags), f"{out}/outer_split", partition_by=["split"]

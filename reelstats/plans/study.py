@@ -4,6 +4,10 @@ models on the inner test rows, and the final refit scored on validation.
 Every stage writes its table below one output folder, so a rerun with the
 same inputs replaces the same files with identical content, and each later
 stage starts from written files rather than from the whole lineage.
+
+The full log is written twice: as the featured table and as the outer split.
+Both carry the start of each row's split hashes, so a draw is a comparison,
+and the inner split writes only the rows that it draws.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import row_hash, stored_order
 from ..operators.effects import EffectModel, depth_leaderboard, fit_effects
 from ..operators.evaluate import validation_row
 from ..operators.features import MODEL_FACTORS, featured_ratings
@@ -32,44 +37,60 @@ OUTER_SALT = "outer"
 INNER_SALT = "inner"
 
 
-def build_featured(ratings: DataFrame, movies: DataFrame, out: str) -> DataFrame:
-    """Write and return the featured table, spread over at least one file per task slot.
+def order_column(salt: str, seed: int) -> str:
+    """The column that holds a row's place in the order of one draw."""
+    return f"{salt}_order_{seed}"
+
+
+def split_rows(rows: DataFrame) -> DataFrame:
+    """The columns of a split table, and the stored draw orders as far as ``rows`` has them."""
+    starts = tuple(f"{salt}_order_" for salt in (OUTER_SALT, INNER_SALT))
+    return rows.select(*SPLIT_COLUMNS, *[c for c in rows.columns if c.startswith(starts)])
+
+
+def build_featured(ratings: DataFrame, movies: DataFrame, out: str, seed: int = 1) -> DataFrame:
+    """Write and return the featured table with its draw orders, spread over at least one file per task slot.
 
     The rating rows are spread before the catalogue join, so that the join
     and the feature expressions run in every task slot rather than in the
     one task that scans a single-file table. Large inputs, already split
     into many partitions, are not reshuffled.
     """
-    return write_table(featured_ratings(spread_over_tasks(ratings), movies), f"{out}/featured")
+    rows = featured_ratings(spread_over_tasks(ratings), movies)
+    orders = {order_column(salt, seed): stored_order(row_hash(seed, salt, ROW_ID_COLUMNS)) for salt in (OUTER_SALT, INNER_SALT)}
+    return write_table(rows.withColumns(orders), f"{out}/featured")
 
 
 def split_flags(rows: DataFrame, salt: str, seed: int = 1, p: float = 0.1) -> DataFrame:
-    """The stratified draw over split rows, written once (it is read several times)."""
-    return materialize(
-        sample_flags(rows.select(*SPLIT_COLUMNS), "rating", p, seed, salt, id_cols=ROW_ID_COLUMNS),
-        f"flags-{salt}",
-    )
+    """The stratified draw over split rows. It is read several times, so without a stored order it is written."""
+    rows = split_rows(rows)
+    order = order_column(salt, seed)
+    if order in rows.columns:
+        return sample_flags(rows, "rating", p, seed, salt, id_cols=ROW_ID_COLUMNS, order=order)
+    return materialize(sample_flags(rows, "rating", p, seed, salt, id_cols=ROW_ID_COLUMNS), f"flags-{salt}")
 
 
 def outer_split(featured: DataFrame, out: str, seed: int = 1, p: float = 0.1) -> DataFrame:
     """Featured rows labelled 'development' or 'validation', written partitioned by split."""
-    rows = featured.select(*SPLIT_COLUMNS)
+    rows = split_rows(featured)
     flagged = split_flags(rows, OUTER_SALT, seed, p)
-    split = covered_split(rows, OUTER_KEYS, names=("development", "validation"), flagged=flagged)
+    split = covered_split(rows.drop(order_column(OUTER_SALT, seed)), OUTER_KEYS, names=("development", "validation"), flagged=flagged)
     return write_table(split, f"{out}/outer_split", partition_by=["split"])
 
 
 def inner_split(development: DataFrame, out: str, seed: int = 1, p: float = 0.1) -> DataFrame:
-    """Development rows labelled 'train' or 'test', every test level of all five factors covered."""
-    rows = development.select(*SPLIT_COLUMNS)
+    """Development rows labelled 'train' or 'test', every test level of all five factors covered.
+
+    Only the drawn rows are written; the others are read from ``development``.
+    """
+    rows = split_rows(development)
     flagged = split_flags(rows, INNER_SALT, seed, p)
-    split = covered_split(rows, INNER_KEYS, names=("train", "test"), flagged=flagged)
-    return write_table(split, f"{out}/inner_split", partition_by=["split"])
+    return covered_split(rows, INNER_KEYS, names=("train", "test"), flagged=flagged, drawn_path=f"{out}/inner_drawn")
 
 
 def part(split: DataFrame, name: str) -> DataFrame:
     """One side of a written split (a partition read)."""
-    return split.filter(F.col("split") == name).select(*SPLIT_COLUMNS)
+    return split_rows(split.filter(F.col("split") == name))
 
 
 @dataclass
@@ -107,7 +128,7 @@ def final_validation(
 
 def run_study(ratings: DataFrame, movies: DataFrame, out: str, seed: int = 1, p: float = 0.1) -> StudyResult:
     """The whole study, each stage written below ``out``."""
-    featured = build_featured(ratings, movies, out)
+    featured = build_featured(ratings, movies, out, seed)
     outer = outer_split(featured, out, seed, p)
     inner = inner_split(part(outer, "development"), out, seed, p)
     model, board = model_leaderboard(inner, out)

@@ -6,11 +6,14 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from reelstats.functions.columns import row_hash, stored_order
+from reelstats.operators import split as split_operators
 from reelstats.operators.split import covered_split, coverage_report, sample_flags, strata_breaks
 
 SCHEMA = "user_id long, movie_id long, rating double, ts long"
@@ -146,3 +149,37 @@ def test_split_sizes_add_up(spark, small_tables):
     assert 0 < got[("inner", "test")]["n_rows"] <= got[("inner", "test")]["n_drawn"]
     again = {(r["split_name"], r["part"]): r["n_rows"] for r in jobs.split_sizes(spark, small_tables).collect()}
     assert again == {k: v["n_rows"] for k, v in got.items()}
+
+
+def test_stored_order_draws_the_same_rows(spark):
+    """Drawing by a stored order equals drawing by the hash itself, copies and nulls included."""
+    data = _rows(3000) + [(7, 7, 3.5, 7)] * 400 + [(8, None, 4.0, None)] * 3
+    df = spark.createDataFrame(data, SCHEMA)
+    ids = df.columns
+    stored = df.withColumn("place", stored_order(row_hash(1, "outer", ids)))
+    for p, rank_rows in [(0.1, 1_000_000), (0.3, 10), (0.5, 1)]:
+        plain = sample_flags(df, p=p, rank_rows=rank_rows)
+        quick = sample_flags(stored, p=p, rank_rows=rank_rows, id_cols=ids, order="place")
+        assert _counted(plain.select(*ids, "sampled")) == _counted(quick.select(*ids, "sampled"))
+
+
+def _counted(df):
+    return sorted(Counter(tuple(r) for r in df.collect()).items(), key=str)
+
+
+def test_only_drawn_rows_are_written(spark, tmp_path):
+    df = spark.createDataFrame(_rows(2000), SCHEMA)
+    path = str(tmp_path / "drawn")
+    whole = covered_split(df, ["movie_id", "user_id"])
+    parts = covered_split(df, ["movie_id", "user_id"], drawn_path=path)
+    assert _counted(whole) == _counted(parts)
+    assert spark.read.parquet(path).count() == sample_flags(df).filter("sampled").count()
+
+
+def test_small_levels_are_broadcast_beside_a_large_key(spark, monkeypatch):
+    """With users over the bound, only the join by user may shuffle."""
+    monkeypatch.setattr(split_operators, "DEFAULT_BROADCAST_ROWS", 50)
+    df = spark.createDataFrame(_rows(3000, mod_user=301, mod_movie=7), SCHEMA)
+    levels = split_operators.seen_levels(df, ["movie_id", "user_id"])
+    hinted = {k: "ResolvedHint" in v._jdf.queryExecution().analyzed().toString() for k, v in levels.items()}
+    assert hinted == {"movie_id": True, "user_id": False}
