@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import epoch_to_timestamp, nearest_week, release_year
 from ..operators import effects as fx
 from ..operators import evaluate, features, ingest, profile, relational, split
-from ..sources.tables import TABLE_NAMES, read_table
+from ..sources.tables import TABLE_NAMES, read_as_stored, read_table
 from ..session import job_folder, materialize, spread_over_tasks, write_table
 from . import study
 
@@ -189,13 +189,9 @@ def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- profiling
 
 
-def _all_tables(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    return {n: _t(spark, tables, n) for n in TABLE_NAMES}
-
-
 def table_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Row count, column count and every column's name and type, per table."""
-    return profile.table_profile(_all_tables(spark, tables))
+    """Row count, column count and every column's name and type, per table, as its files have them."""
+    return profile.table_profile({name: read_as_stored(spark, tables, name) for name in TABLE_NAMES})
 
 
 def missing_value_audit(spark: SparkSession, tables: str) -> DataFrame:

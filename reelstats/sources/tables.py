@@ -62,3 +62,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     lack reads as null.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` with the schema of its own files, whatever was declared."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def schema_differences(spark: SparkSession, folder: str) -> list[tuple[str, str, str | None, str | None]]:
+    """Where the files' schemas depart from the declared ones.
+
+    One (table, column, declared type, stored type) per column that is
+    missing (no stored type), extra (no declared type) or of another type.
+    Only file footers are read.
+    """
+    found = []
+    for name, schema in SCHEMAS.items():
+        declared = {f.name: f.dataType.simpleString() for f in schema}
+        stored = {f.name: f.dataType.simpleString() for f in read_as_stored(spark, folder, name).schema}
+        found += [(name, c, declared.get(c), stored.get(c)) for c in declared | stored if declared.get(c) != stored.get(c)]
+    return found
