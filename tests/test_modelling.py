@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from reelstats.operators import answers, factorize, penalized
+from reelstats.operators import answers, effects, factorize, penalized
 from reelstats.operators.effects import depth_leaderboard, fit_effects, load_model, save_model, typed_levels
 from reelstats.operators.evaluate import daily_errors
 from reelstats.operators.features import latest_ratings
@@ -104,6 +104,26 @@ def test_penalized_models_match_one_fit_per_penalty(spark, broadcast_rows):
     assert found[0.0]["rmse"] == pytest.approx(plain)
 
 
+def test_rows_that_agree_in_all_later_factors_are_merged(spark, monkeypatch):
+    factors = ["movie_id", "user_id", "week", "year", "genres"]
+    rows = spark.range(600).selectExpr(
+        "id % 7 AS movie_id", "id % 11 AS user_id", "id % 3 AS week", "id % 2 AS year", "CAST(nullif(id % 5, 0) AS string) AS genres", "(id * id % 10 + 1) / 2D AS rating"
+    )
+    written, write = {}, penalized.materialize
+
+    def counted(df, name="tmp"):
+        table = write(df, name)
+        written[name] = table.count()
+        return table
+
+    monkeypatch.setattr(penalized, "materialize", counted)
+    models = penalized.fit_penalized_effects(rows, factors, [0.0, 3.0])
+    assert written == {"residual-sums": 30}
+    plain = effects.depth_leaderboard(effects.fit_effects(rows, factors), rows, [5]).first()
+    found = penalized.penalty_leaderboard(models, rows).where("lambda = 0").first()
+    assert found["rmse"] == pytest.approx(plain["rmse"]) and found["n_rows"] == 600
+
+
 def test_an_unseen_level_leaves_no_best_penalty(spark):
     train = spark.createDataFrame([(1, 1, 3.0, 0), (2, 1, 4.0, 0)], RATINGS)
     models = penalized.fit_penalized_effects(train, ["user_id"], [0.0, 1.0])
