@@ -46,6 +46,8 @@ REMEMBERED_WORDS = 100_000
 COMMON = 8
 MOST_COMMON = 2_000_000
 EARLIER = 16
+# Members of a list that those outside its leading group meet before they meet all.
+DRAWN = 64
 
 
 class WordHashes(dict):
@@ -136,7 +138,7 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
         .select("a", "b")
     )
     near = materialize(near, "likely-pairs")
-    needed, _ = bounded_broadcast(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    needed, _ = bounded_broadcast(materialize(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed"))
     texts = texts_of(docs).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     both = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
@@ -154,16 +156,22 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def with_leaders(lists: DataFrame, drawn: int) -> DataFrame:
-    """Pairs (a, b) of the leaders of each list with every other member.
+    """Pairs (a, b) of the leaders of each list with every member of another ``group``.
 
     One leader is the smallest set, which has the least besides what all share.
     ``drawn`` more are drawn by the list's value, so the members of many common lists
     meet many different ones, and those similar to few others join, too.
     """
-    orders = [F.struct("n_shingles", "id"), *(F.struct(F.xxhash64("id", "value", F.lit(k)), "id") for k in range(drawn))]
-    leaders = lists.groupBy("value").agg(F.array_distinct(F.array(*[F.min(order)["id"] for order in orders])).alias("leaders"))
-    pairs = lists.join(leaders, "value").select("id", F.explode("leaders").alias("a")).where("id <> a")
-    return pairs.select(F.least("id", "a").alias("a"), F.greatest("id", "a").alias("b")).distinct()
+    who = F.struct("id", "group").alias("who")
+    orders = [F.struct("n_shingles", who), *(F.struct(F.xxhash64("id", "value", F.lit(k)), who) for k in range(drawn))]
+    leaders = lists.groupBy("value").agg(F.array_distinct(F.array(*[F.min(order)["who"] for order in orders])).alias("leaders"))
+    pairs = lists.join(leaders, "value").select("id", "group", F.explode("leaders").alias("a")).where("group <> a.group")
+    return pairs.select(F.least("id", "a.id").alias("a"), F.greatest("id", "a.id").alias("b")).distinct()
+
+
+def with_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """``lists`` with each member's ``group``, its own id where ``groups`` has none."""
+    return lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
 
 
 def full_lists(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -211,21 +219,22 @@ def full_lists(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return materialize(lists.join(shared.select("value"), "value", "left_semi").withColumn("earlier", earlier), "shared-lists")
 
 
-def still_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
+def still_apart(lists: DataFrame, groups: DataFrame, drawn: int | None = None) -> DataFrame:
     """Pairs (a, b) from ``lists`` (see ``full_lists``) of different groups that may be similar.
 
     The members of each list's leading group, that of its smallest set, meet
-    only the others, never each other.
+    only the others, never each other. With ``drawn``, the others meet about so
+    many members of each list instead of all.
     """
-    member = lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    member = materialize(member, "members")
+    member = materialize(with_groups(lists, groups), "members")
     lead = member.groupBy("value").agg(
-        F.min(F.struct("n_shingles", "id", "group"))["group"].alias("lead"), F.min("group").alias("low"), F.max("group").alias("high")
+        F.min(F.struct("n_shingles", "id", "group"))["group"].alias("lead"), F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n")
     )
-    member = materialize(member.join(lead.where("low < high").select("value", "lead"), "value"), "members")
+    member = materialize(member.join(lead.where("low < high").select("value", "lead", "n"), "value"), "members")
     own = ("id", "n_shingles", "place", "short", "earlier", "group")
     a = member.where("group <> lead").select("value", *[F.col(c).alias(f"{c}_a") for c in own])
-    b = member.select("value", (F.col("group") == F.col("lead")).alias("leads"), *[F.col(c).alias(f"{c}_b") for c in own])
+    met = member if drawn is None else member.where(F.pmod(F.xxhash64("id", "value"), "n") < drawn)
+    b = met.select("value", (F.col("group") == F.col("lead")).alias("leads"), *[F.col(c).alias(f"{c}_b") for c in own])
     n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
     # The pair's rarest common shingle is in both sets' lists; all others they share come after it in either.
     left = F.least(n_a - F.col("place_a"), n_b - F.col("place_b"))
@@ -275,15 +284,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = materialize(classes.select(F.col("first.doc_id").alias("id"), "set_hash", "n_shingles", "first.retained"), "classes")
     lists = materialize(rare_values(classes), "rare-values")
 
-    links = materialize(confirm(with_leaders(lists.join(classes.select("id", "n_shingles"), "id"), 1), classes, docs), "links")
+    alone = classes.select("id", "n_shingles", F.col("id").alias("group"))
+    links = materialize(confirm(with_leaders(lists.join(alone, "id"), 1), classes, docs), "links")
 
     # What no leader joined: members of lists of three or more that are still in several groups.
-    member = materialize(lists.join(smallest_reachable(links), "id", "left").select("value", "id", F.coalesce("group", "id").alias("group")), "members")
+    groups = smallest_reachable(links)
+    member = materialize(with_groups(lists, groups), "members")
     split = member.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n"))
     apart = member.join(split.where("n > 2 AND low < high").select("value"), "value", "left_semi").select("id").distinct()
     full = full_lists(docs, materialize(apart, "apart"))
-    links = materialize(links.union(confirm(with_leaders(full.where("short"), 4), classes, docs)), "links")
-    links = links.union(materialize(confirm(still_apart(full, smallest_reachable(links)), classes, docs), "links"))
+    links = materialize(links.union(confirm(with_leaders(with_groups(full.where("short"), groups), 4), classes, docs)), "links")
+    # Most of those that belong to a large group join it by some of its members; only the rest meet them all.
+    for drawn in (DRAWN, None):
+        links = materialize(links.union(confirm(still_apart(full, smallest_reachable(links), drawn), classes, docs)), "links")
 
     copies = usable.join(classes.select("id", "set_hash", "n_shingles"), ["set_hash", "n_shingles"]).where("doc_id <> id")
     groups = smallest_reachable(links.union(copies.select("id", "doc_id")))
