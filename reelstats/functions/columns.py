@@ -43,15 +43,21 @@ def is_half_step(c: str | Column) -> Column:
     return F.coalesce(x.isin(HALF_STEP_RATINGS) & ~F.isnan(x), F.lit(False))
 
 
+def row_text(cols: list[str]) -> Column:
+    """The row's values as one text, nulls marked.
+
+    ``row_hash`` of a column with this text equals that of ``cols``.
+    """
+    return F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in cols])
+
+
 def row_hash(seed, salt: str, cols: list[str]) -> Column:
     """Hex md5 of the seed, the salt and the row's values, nulls marked.
 
     The value depends only on the row's content, so an order by it is the
     same under any partitioning and on any rerun.
     """
-    parts = [F.lit(str(seed)), F.lit(salt)]
-    parts += [F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in cols]
-    return F.md5(F.concat_ws(":", *parts))
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(salt), row_text(cols)))
 
 
 # Hex characters of a row hash that a stored order keeps: 32 bits.

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import row_hash, stored_order
+from ..functions.columns import row_hash, row_text, stored_order
 from ..operators.effects import EffectModel, depth_leaderboard, fit_effects
 from ..operators.evaluate import validation_row
 from ..operators.features import MODEL_FACTORS, featured_ratings
@@ -57,8 +57,10 @@ def build_featured(ratings: DataFrame, movies: DataFrame, out: str, seed: int =
     into many partitions, are not reshuffled.
     """
     rows = featured_ratings(spread_over_tasks(ratings), movies)
-    orders = {order_column(salt, seed): stored_order(row_hash(seed, salt, ROW_ID_COLUMNS)) for salt in (OUTER_SALT, INNER_SALT)}
-    return write_table(rows.withColumns(orders), f"{out}/featured")
+    # Both hashes are of the same text, built once per row.
+    rows = rows.withColumn("_row", row_text(ROW_ID_COLUMNS))
+    orders = {order_column(salt, seed): stored_order(row_hash(seed, salt, ["_row"])) for salt in (OUTER_SALT, INNER_SALT)}
+    return write_table(rows.withColumns(orders).drop("_row"), f"{out}/featured")
 
 
 def split_flags(rows: DataFrame, salt: str, seed: int = 1, p: float = 0.1) -> DataFrame:

@@ -15,6 +15,7 @@ from conftest import rows_of
 from reelstats.functions.columns import row_hash, stored_order
 from reelstats.operators import split as split_operators
 from reelstats.operators.split import covered_split, coverage_report, sample_flags, strata_breaks
+from reelstats.plans import study
 
 SCHEMA = "user_id long, movie_id long, rating double, ts long"
 
@@ -183,3 +184,13 @@ def test_small_levels_are_broadcast_beside_a_large_key(spark, monkeypatch):
     levels = split_operators.seen_levels(df, ["movie_id", "user_id"])
     hinted = {k: "ResolvedHint" in v._jdf.queryExecution().analyzed().toString() for k, v in levels.items()}
     assert hinted == {"movie_id": True, "user_id": False}
+
+
+def test_featured_rows_store_the_order_of_their_row_hash(spark, tmp_path):
+    ratings = spark.createDataFrame(_rows(200), SCHEMA)
+    movies = spark.createDataFrame([(i, f"Film {i} (1999)", None if i == 3 else "Drama") for i in range(6)], "movie_id long, title string, genres string")
+    featured = study.build_featured(ratings, movies, str(tmp_path), seed=5)
+    assert "_row" not in featured.columns and featured.count() == 200
+    for salt in (study.OUTER_SALT, study.INNER_SALT):
+        expected = stored_order(row_hash(5, salt, study.ROW_ID_COLUMNS))
+        assert featured.where(F.col(study.order_column(salt, 5)) != expected).count() == 0
