@@ -8,8 +8,9 @@ start, so copies never meet each other in a list.
 
 Rare values come first: two similar sets share so many retained values that
 they must meet in one of the rarest few of either, which keeps lists of common
-passages short. Every member of a list meets one leader, which joins most of
-them, so a large group of near copies costs as much as its number of members.
+passages short. Every member of a list meets one leader, the text that has
+most in common with all, which joins most of them. A large group of near copies
+has the same leader in most lists and costs as much as its number of members.
 
 Where members of a list stay apart, sketches are too coarse to tell a passage
 that fills half of many texts from near copies. Those documents, and only
@@ -46,6 +47,8 @@ REMEMBERED_WORDS = 100_000
 COMMON = 8
 MOST_COMMON = 2_000_000
 EARLIER = 16
+# Logarithms of counts are added up as whole numbers of this many steps, so that sums don't depend on their order.
+FINE = 1024
 # Members of a list that those outside its leading group meet before they meet all.
 DRAWN = 64
 
@@ -107,7 +110,10 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def rare_values(classes: DataFrame) -> DataFrame:
-    """The inverted lists: (value, id) for the rarest retained values of each class, as far as others share them."""
+    """The inverted lists: (value, id, central) for the rarest retained values of each class, as far as others share them.
+
+    ``central`` says how common the class's retained values are on the whole.
+    """
     values = classes.select("id", F.size("retained").alias("kept"), F.explode("retained").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("sharers")).where("sharers > 1")
     found = values.join(shared, "value")
@@ -117,7 +123,9 @@ def rare_values(classes: DataFrame) -> DataFrame:
     # Values that nobody shares are the rarest and fill the first places.
     own = Window.partitionBy("id")
     place = F.col("kept") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sharers", "value"))
-    return found.withColumn("place", place).where(F.col("place") <= F.col("kept") - needed + 1).select("value", "id")
+    central = F.sum((FINE * F.log2("sharers")).cast("long")).over(own) / F.col("kept")
+    found = found.withColumn("place", place).withColumn("central", central)
+    return found.where(F.col("place") <= F.col("kept") - needed + 1).select("value", "id", "central")
 
 
 def likely(a: str, b: str):
@@ -155,17 +163,17 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     return map_texts(both.select(F.lit(0).alias("_"), "text_a", "a", "b", "text_b"), check, "a long, b long")
 
 
-def with_leaders(lists: DataFrame, drawn: int) -> DataFrame:
-    """Pairs (a, b) of the leaders of each list with every member of another ``group``.
+def with_leaders(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each list's leader with every member of another ``group``.
 
-    One leader is the smallest set, which has the least besides what all share.
-    ``drawn`` more are drawn by the list's value, so the members of many common lists
-    meet many different ones, and those similar to few others join, too.
+    The leader is the most ``central`` member. Near copies differ from each other
+    in both their changes, but from the least changed one only in their own, so it
+    is similar to the most of them. It also leads most of their other lists, and
+    each of them meets few leaders.
     """
-    who = F.struct("id", "group").alias("who")
-    orders = [F.struct("n_shingles", who), *(F.struct(F.xxhash64("id", "value", F.lit(k)), who) for k in range(drawn))]
-    leaders = lists.groupBy("value").agg(F.array_distinct(F.array(*[F.min(order)["who"] for order in orders])).alias("leaders"))
-    pairs = lists.join(leaders, "value").select("id", "group", F.explode("leaders").alias("a")).where("group <> a.group")
+    who = F.struct("id", "group")
+    leaders = lists.groupBy("value").agg(F.max(F.struct("central", (-F.col("id")).alias("first"), who.alias("who")))["who"].alias("a"))
+    pairs = lists.join(leaders, "value").where("group <> a.group")
     return pairs.select(F.least("id", "a.id").alias("a"), F.greatest("id", "a.id").alias("b")).distinct()
 
 
@@ -175,7 +183,7 @@ def with_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def full_lists(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Inverted lists of the rarest shingles of the documents ``ids``: (value, id, n_shingles, place, short, earlier).
+    """Inverted lists of the rarest shingles of the documents ``ids``: (value, id, n_shingles, central, place, short, earlier).
 
     ``place`` counts from the set's rarest shingle, and ``earlier`` holds a few of the listed ones before it. A similar pair meets in a
     list where the smaller set's entry is ``short``, among its rarest seventh;
@@ -198,7 +206,7 @@ def full_lists(docs: DataFrame, ids: DataFrame) -> DataFrame:
         values, counts = table.value
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                out: list[list] = [[], [], [], [], []]
+                out: list[list] = [[], [], [], [], [], []]
                 part = batch.slice(start, 500)
                 for key, found in zip(part.column(0).to_pylist(), part.column(1)):
                     found = found.values.to_numpy()
@@ -208,12 +216,13 @@ def full_lists(docs: DataFrame, ids: DataFrame) -> DataFrame:
                     kept = size - -(-SIMILAR_PCT * size // 100) + 1
                     smaller = size - -(-2 * SIMILAR_PCT * size // (100 + SIMILAR_PCT)) + 1
                     places = np.arange(kept)
-                    columns = found[np.lexsort((found, carriers))[:kept]], np.full(kept, key), np.full(kept, size), places, places < smaller
+                    central = np.log2(np.maximum(carriers, 1)).mean()
+                    columns = found[np.lexsort((found, carriers))[:kept]], *(np.full(kept, x) for x in (key, size, central)), places, places < smaller
                     for column, values_ in zip(out, columns):
                         column.append(values_)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["value", "id", "n_shingles", "place", "short"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["value", "id", "n_shingles", "central", "place", "short"])
 
-    lists = materialize(sets.mapInArrow(rarest, "value long, id long, n_shingles long, place long, short boolean"), "full-lists")
+    lists = materialize(sets.mapInArrow(rarest, "value long, id long, n_shingles long, central double, place long, short boolean"), "full-lists")
     shared = lists.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.max("short").alias("met")).where("n > 1 AND met")
     earlier = F.collect_list("value").over(Window.partitionBy("id").orderBy("place").rowsBetween(-EARLIER, -1))
     return materialize(lists.join(shared.select("value"), "value", "left_semi").withColumn("earlier", earlier), "shared-lists")
@@ -285,7 +294,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     lists = materialize(rare_values(classes), "rare-values")
 
     alone = classes.select("id", "n_shingles", F.col("id").alias("group"))
-    links = materialize(confirm(with_leaders(lists.join(alone, "id"), 1), classes, docs), "links")
+    met = materialize(with_leaders(lists.join(alone, "id")), "pairs")
+    links = materialize(confirm(met, classes, docs), "links")
 
     # What no leader joined: members of lists of three or more that are still in several groups.
     groups = smallest_reachable(links)
@@ -293,10 +303,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     split = member.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n"))
     apart = member.join(split.where("n > 2 AND low < high").select("value"), "value", "left_semi").select("id").distinct()
     full = full_lists(docs, materialize(apart, "apart"))
-    links = materialize(links.union(confirm(with_leaders(with_groups(full.where("short"), groups), 4), classes, docs)), "links")
-    # Most of those that belong to a large group join it by some of its members; only the rest meet them all.
+
+    def compare(pairs: DataFrame) -> None:
+        """Add the similar ones of ``pairs`` to the links; no pair is compared twice."""
+        nonlocal met, links
+        pairs = materialize(pairs.join(met, ["a", "b"], "left_anti"), "pairs")
+        met, links = met.union(pairs), materialize(links.union(confirm(pairs, classes, docs)), "links")
+
+    compare(with_leaders(with_groups(full.where("short"), groups)))
+    # Most of those that belong to a large group join it by its leader or by some of its members; only the rest meet them all.
     for drawn in (DRAWN, None):
-        links = materialize(links.union(confirm(still_apart(full, smallest_reachable(links), drawn), classes, docs)), "links")
+        compare(still_apart(full, smallest_reachable(links), drawn))
 
     copies = usable.join(classes.select("id", "set_hash", "n_shingles"), ["set_hash", "n_shingles"]).where("doc_id <> id")
     groups = smallest_reachable(links.union(copies.select("id", "doc_id")))
