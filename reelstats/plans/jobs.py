@@ -53,7 +53,8 @@ def _featured(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _featured_written(spark: SparkSession, tables: str, job: str) -> DataFrame:
-    return study.build_featured(_t(spark, tables, "ratings"), _t(spark, tables, "movies"), job_folder(spark, job, tables))
+    """The written featured rows, for jobs that draw no split from them."""
+    return study.build_featured(_t(spark, tables, "ratings"), _t(spark, tables, "movies"), job_folder(spark, job, tables), salts=())
 
 
 def _delivered_ratings(spark: SparkSession, tables: str, check_arrival: bool = False) -> DataFrame:
@@ -302,12 +303,11 @@ def prepare_development_and_validation(spark: SparkSession, tables: str) -> Data
     ratings, movies = _t(spark, tables, "ratings"), _t(spark, tables, "movies")
     write_table(features.rejection_counts(ratings), f"{out}/rejections")
     write_table(profile.data_audit(ratings, movies), f"{out}/audit")
-    featured = study.build_featured(ratings, movies, out)
+    featured = study.build_featured(ratings, movies, out, salts=(study.OUTER_SALT,))
     rows = study.split_rows(featured)
     flagged = study.split_flags(rows, study.OUTER_SALT)
-    outer = write_table(
-        split.covered_split(rows, study.OUTER_KEYS, flagged=flagged), f"{out}/outer_split", partition_by=["split"]
-    )
+    outer = split.covered_split(rows.select(study.SPLIT_COLUMNS), study.OUTER_KEYS, flagged=flagged)
+    outer = write_table(outer, f"{out}/outer_split", partition_by=["split"])
     counts = outer.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
     moved = split.coverage_report(flagged, study.OUTER_KEYS).select(
         F.lit("moved_back").alias("split"), F.col("n_moved_back").alias("n_rows")

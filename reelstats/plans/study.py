@@ -48,18 +48,25 @@ def split_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*SPLIT_COLUMNS, *[c for c in rows.columns if c.startswith(starts)])
 
 
-def build_featured(ratings: DataFrame, movies: DataFrame, out: str, seed: int = 1) -> DataFrame:
+def build_featured(
+    ratings: DataFrame, movies: DataFrame, out: str, seed: int = 1, salts: tuple[str, ...] = (OUTER_SALT, INNER_SALT)
+) -> DataFrame:
     """Write and return the featured table with its draw orders, spread over at least one file per task slot.
 
+    ``salts`` names the draws that will follow; a job that only fits a model
+    on the table needs none, and no row is hashed for it.
+
     The rating rows are spread before the catalogue join, so that the join
     and the feature expressions run in every task slot rather than in the
     one task that scans a single-file table. Large inputs, already split
     into many partitions, are not reshuffled.
     """
     rows = featured_ratings(spread_over_tasks(ratings), movies)
-    # Both hashes are of the same text, built once per row.
+    if not salts:
+        return write_table(rows, f"{out}/featured")
+    # All hashes are of the same text, built once per row.
     rows = rows.withColumn("_row", row_text(ROW_ID_COLUMNS))
-    orders = {order_column(salt, seed): stored_order(row_hash(seed, salt, ["_row"])) for salt in (OUTER_SALT, INNER_SALT)}
+    orders = {order_column(salt, seed): stored_order(row_hash(seed, salt, ["_row"])) for salt in salts}
     return write_table(rows.withColumns(orders).drop("_row"), f"{out}/featured")
 
 

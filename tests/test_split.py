@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from reelstats.functions.columns import row_hash, stored_order
 from reelstats.operators import split as split_operators
+from reelstats.operators.features import FEATURED_COLUMNS
 from reelstats.operators.split import covered_split, coverage_report, sample_flags, strata_breaks
 from reelstats.plans import study
 
@@ -194,3 +195,13 @@ def test_featured_rows_store_the_order_of_their_row_hash(spark, tmp_path):
     for salt in (study.OUTER_SALT, study.INNER_SALT):
         expected = stored_order(row_hash(5, salt, study.ROW_ID_COLUMNS))
         assert featured.where(F.col(study.order_column(salt, 5)) != expected).count() == 0
+
+
+def test_rows_are_hashed_only_for_draws_that_follow(spark, tmp_path):
+    ratings = spark.createDataFrame([(1, 2, 3.5, 1_230_000_000)], "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame([(2, "Film (1999)", "A")], "movie_id long, title string, genres string")
+    both = study.build_featured(ratings, movies, str(tmp_path / "both"))
+    for salts in ((), (study.OUTER_SALT,)):
+        found = study.build_featured(ratings, movies, str(tmp_path / f"n{len(salts)}"), salts=salts)
+        assert found.columns == [*FEATURED_COLUMNS, *[study.order_column(salt, 1) for salt in salts]]
+        assert found.collect() == both.select(found.columns).collect()
