@@ -17,6 +17,7 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,11 @@ END_OF_TEXT = 1
 # Lengths above capacity / SMALL_SHARE are grouped and rounded; the rest are fitted afterwards.
 SMALL_SHARE = 3
 GROUPS = 200
-# Words whose ids a worker remembers, those it met first; the rest are encoded anew in each batch.
+# Parts of words whose ids a worker remembers, those it met first; the rest are encoded anew in each batch.
 REMEMBERED_WORDS = 450_000
+LATIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# The marks are without < = > |, which can belong to a special token or take a combining character.
+LETTERS_AND_MARKS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:;?@\[-`{}~]*)$"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -41,8 +45,10 @@ class WordEncoder(dict):
     """Token ids, as little-endian unsigned 32-bit bytes, of texts whose tokens never span a space.
 
     The tokenizer drops white space and encodes each word by itself, so a
-    text's ids are those of its space-separated parts in order, and each
-    distinct part is encoded once.
+    text's ids are those of its space-separated words in order. It also ignores
+    case and starts a new token where letters end, so that a word in Latin
+    letters and the marks after it ("Word,") are two parts, each encoded once
+    for all words that hold it. Any other word is one part.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -50,30 +56,56 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.passing: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        return self.passing[word]
-
-    def learn(self, words: set[str]) -> None:
-        """Encode many new words in one call; where a token starts tells whose it is."""
-        listed = list(words)
-        ends = np.cumsum([len(word) + 1 for word in listed])
-        found = self.tokenizer.encode(" ".join(listed), add_special_tokens=False)
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): "".join(piece for piece, _ in split(c)) for c in LATIN_LETTERS}
+
+    def encode_letters(self, parts: list[str]) -> dict[str, bytes]:
+        """Encode lower-case Latin letters, which the model takes as they are: there is nothing to normalise or split."""
+        tokenize = self.tokenizer.model.tokenize
+        ids, ends = [], [0]
+        for part in parts:
+            ids += [token.id for token in tokenize(part.translate(self.spelling))]
+            ends.append(4 * len(ids))
+        joined = np.array(ids, "<u4").tobytes()
+        return {part: joined[a:b] for part, a, b in zip(parts, ends, ends[1:])}
+
+    def encode_others(self, parts: list[str]) -> dict[str, bytes]:
+        """Encode any parts in one call; where a token starts tells whose it is."""
+        ends = np.cumsum([len(part) + 1 for part in parts])
+        found = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
         owner = np.searchsorted(ends, [start for start, _ in found.offsets], side="right")
-        ids = np.array(found.ids, "<u4")
-        bounds = np.searchsorted(owner, np.arange(len(listed) + 1)).tolist()
-        self.passing = {word: ids[a:b].tobytes() for word, a, b in zip(listed, bounds, bounds[1:])}
-        if len(self) + len(words) <= REMEMBERED_WORDS:
-            self.update(self.passing)
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn({word for words in split for word in words if word not in self})
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-    def encode(self, text: str) -> bytes:
-        return self.encode_all([text])[0]
+        joined = np.array(found.ids, "<u4").tobytes()
+        bounds = (4 * np.searchsorted(owner, np.arange(len(parts) + 1))).tolist()
+        return {part: joined[a:b] for part, a, b in zip(parts, bounds, bounds[1:])}
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of each of ``parts``, which are all different."""
+        new = [part for part in parts if part not in self]
+        found = self.encode_letters([part for part in new if not part.strip(LATIN_LETTERS)])
+        found |= self.encode_others([part for part in new if part.strip(LATIN_LETTERS)])
+        if len(self) + len(found) <= REMEMBERED_WORDS:
+            self.update(found)
+        return [found[part] if part in found else self[part] for part in parts]
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a word is looked up once, however often the texts repeat it."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        matched = pc.extract_regex(words.dictionary, LETTERS_AND_MARKS)
+        letters = pc.coalesce(pc.utf8_lower(pc.struct_field(matched, "letters")), words.dictionary)
+        marks = pc.fill_null(pc.struct_field(matched, "marks"), "")
+        parts = pa.concat_arrays([letters, marks]).dictionary_encode()
+        ids = self.encode_parts(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+
+        # All parts of all texts in order, and the place of each one's ids in those of the different parts.
+        order = parts.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        shift = (np.cumsum(sizes) - sizes)[order] - ends[:-1]
+        tokens = np.frombuffer(b"".join(ids), "<u4")[np.repeat(shift, sizes[order]) + np.arange(ends[-1])].tobytes()
+        of_text = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        bounds = (4 * ends[2 * of_text]).tolist()
+        return [tokens[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 def encoder(tokenizer_json: str) -> WordEncoder:
@@ -99,7 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     def cut(part: pa.RecordBatch) -> dict:
         words = encoder(tokenizer.value)
         out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids_crc32": []}
-        for doc_id, ids in zip(part.column(0).to_pylist(), words.encode_all(part.column(1).to_pylist())):
+        for doc_id, ids in zip(part.column(0).to_pylist(), words.encode_all(part.column(1))):
             ids += end
             for k, at in enumerate(range(0, len(ids), step)):
                 piece = ids[at : at + step]
