@@ -67,8 +67,11 @@ def rejection_counts(ratings: DataFrame) -> DataFrame:
 
 
 def catalogue_side(movies: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The catalogue columns a rating join needs, broadcast when its size is proven small."""
-    side = movies.select("movie_id", "title", "genres")
+    """The catalogue columns a rating join needs, broadcast when its size is proven small.
+
+    The release year is read here, once per movie and not once per rating.
+    """
+    side = movies.select("movie_id", "title", "genres", release_year("title").alias("year_of_release"))
     side, _ = bounded_broadcast(side, max_rows)
     return side
 
@@ -79,16 +82,23 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame, max_rows: int = DEFAUL
     Null matches null; a rating that matches k catalogue rows gives k rows,
     and one matching none keeps null title and genres.
     """
+    return _with_catalogue(ratings, movies, max_rows).select(*ratings.columns, "title", "genres")
+
+
+def _with_catalogue(ratings: DataFrame, movies: DataFrame, max_rows: int, null_ids: bool = True) -> DataFrame:
+    """Rows joined to the catalogue. Without ``null_ids`` no row has a null movie_id, and the join is faster."""
     side = catalogue_side(movies, max_rows).withColumnRenamed("movie_id", "_mid")
-    joined = ratings.join(side, ratings["movie_id"].eqNullSafe(side["_mid"]), "left")
-    return joined.select(*ratings.columns, "title", "genres")
+    same = ratings["movie_id"].eqNullSafe(side["_mid"]) if null_ids else ratings["movie_id"] == side["_mid"]
+    return ratings.join(side, same, "left")
 
 
 def add_features(enriched: DataFrame) -> DataFrame:
     """Add ``rating_datetime``, ``week_of_rating`` and ``year_of_release``.
 
     Each depends on one row only, so adding them before a split leaks nothing.
+    A release year that the rows already have is kept.
     """
+    year = F.col("year_of_release") if "year_of_release" in enriched.columns else release_year("title")
     return enriched.select(
         "user_id",
         "movie_id",
@@ -98,7 +108,7 @@ def add_features(enriched: DataFrame) -> DataFrame:
         "genres",
         epoch_to_timestamp("ts").alias("rating_datetime"),
         nearest_week("ts").alias("week_of_rating"),
-        release_year("title").alias("year_of_release"),
+        year.alias("year_of_release"),
     )
 
 
@@ -108,17 +118,11 @@ def featured_ratings(ratings: DataFrame, movies: DataFrame, max_rows: int = DEFA
     The catalogue is broadcast when small, so validation, the join and the
     features run in one stage with no shuffle of rating rows.
     """
-    return add_features(enrich_ratings(valid_ratings(ratings), movies, max_rows))
+    return add_features(_with_catalogue(valid_ratings(ratings), movies, max_rows, null_ids=False))
 
 
 def request_features(requests: DataFrame, movies: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Score requests with the model's factor columns, built as for rating rows."""
-    side = catalogue_side(movies, max_rows).withColumnRenamed("movie_id", "_mid")
-    joined = requests.join(side, requests["movie_id"].eqNullSafe(side["_mid"]), "left")
-    return joined.select(
-        *requests.columns,
-        "title",
-        "genres",
-        nearest_week("ts").alias("week_of_rating"),
-        release_year("title").alias("year_of_release"),
+    return _with_catalogue(requests, movies, max_rows).select(
+        *requests.columns, "title", "genres", nearest_week("ts").alias("week_of_rating"), "year_of_release"
     )

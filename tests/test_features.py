@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelstats.functions import day_label, epoch_to_timestamp, nearest_week, nearest_week_seconds, release_year
-from reelstats.operators.features import FEATURED_COLUMNS, featured_ratings, rejection_counts, valid_ratings
+from reelstats.operators.features import FEATURED_COLUMNS, catalogue_side, featured_ratings, rejection_counts, valid_ratings
 
 
 def _weeks(spark, seconds):
@@ -134,3 +134,13 @@ def test_featured_plan_broadcasts_the_catalogue_and_pushes_the_rating_filter(spa
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "PushedFilters: [IsNotNull(movie_id), IsNotNull(ts)" in plan
+
+
+def test_release_years_are_read_once_per_movie(spark):
+    movies = spark.createDataFrame([(1, "A (1999)", "Drama"), (None, "B (2001)", "Drama")], "movie_id long, title string, genres string")
+    assert {r["year_of_release"] for r in catalogue_side(movies).collect()} == {1999, 2001}
+    ratings = spark.createDataFrame(
+        [(1, 1, 4.0, 0), (1, 2, 4.0, 0), (1, None, 4.0, 0)], "user_id long, movie_id long, rating double, ts long"
+    )
+    found = {(r["movie_id"], r["title"], r["year_of_release"]) for r in featured_ratings(ratings, movies).collect()}
+    assert found == {(1, "A (1999)", 1999), (2, None, None)}
